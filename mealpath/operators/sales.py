@@ -66,8 +66,8 @@ def monthly_sales_with_peaks(orders: DataFrame) -> DataFrame:
 
 def report_lines(sales: DataFrame) -> DataFrame:
     """``period: total`` text lines (two decimals) with the period to sort by."""
-    return sales.select("period", F.format_string("%s: %.2f", F.col("period"),
-                                                  F.col("total_sales")).alias("value"))
+    total = F.col("total_sales").cast("decimal(28,2)").cast("string")
+    return sales.select("period", F.concat(F.col("period"), F.lit(": "), total).alias("value"))
 
 
 def revenue_gain_loss(orders: DataFrame) -> DataFrame:

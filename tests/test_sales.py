@@ -31,3 +31,67 @@ def test_matches_reference_sql(spark, root, duck, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_root, odd_duck, name, job, sql):
     assert_matches_sql(job(spark, odd_root), odd_duck, sql, name)
+
+
+def test_sales_trend_report_writes_lines_in_period_order(spark, root, tmp_path):
+    out = str(tmp_path / "trend")
+    result = sales.sales_trend_report(spark, root, out)
+    expected = [f"{r['period']}: {r['total_sales']:.2f}" for r in result.orderBy("period").collect()]
+    lines = []
+    import glob
+    for f in sorted(glob.glob(f"{out}/report/part-*")):
+        lines += open(f).read().splitlines()
+    assert lines == expected
+
+
+def test_week_labels_edge_days(spark):
+    from mealpath.functions.dates import period_start, week_label
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([("2023-01-01",), ("2023-01-02",), ("2024-12-30",), ("2025-01-01",)], "d STRING")
+    got = df.select(week_label(F.to_date("d")).alias("w")).collect()
+    assert [r["w"] for r in got] == ["2023-00", "2023-01", "2024-53", "2025-00"]
+    starts = spark.createDataFrame([("2024-53",), ("2025-00",)], "w STRING").select(
+        period_start("w", "weekly").alias("s")).collect()
+    assert [str(r["s"]) for r in starts] == ["2024-12-30", "2024-12-30"]
+
+
+def test_shift_months_overflows(spark):
+    from mealpath.functions.dates import shift_months
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([("2023-03-31", -1), ("2024-02-29", -12)], "d STRING, n INT")
+    got = [df.where(F.col("n") == n).select(shift_months(F.to_date("d"), n).alias("x")).first()["x"]
+           for n in (-1, -12)]
+    assert [str(x) for x in got] == ["2023-03-03", "2023-03-01"]
+
+
+def test_service_years_leap_day(spark):
+    from mealpath.functions.dates import service_years
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([("2020-02-29 10:00:00", "2021-02-28 12:00:00"),
+                                ("2020-02-29 10:00:00", "2021-02-28 09:00:00")], "a STRING, b STRING")
+    got = df.select(service_years(F.to_timestamp_ntz("a"), F.to_timestamp_ntz("b")).alias("y")).collect()
+    assert [r["y"] for r in got] == [1, 0]
+
+
+def test_strict_parsing(spark):
+    from mealpath.functions.dates import strict_date, strict_timestamp
+    df = spark.createDataFrame([("2023-02-30", "2023-01-01T10:00:00.123"), ("01/02/2023", "2023-01-01 10:00"),
+                                ("", None), (None, "2023-01-01 10:00:00")], "d STRING, t STRING")
+    got = df.select(strict_date("d").alias("d"), strict_timestamp("t").alias("t")).collect()
+    assert [r["d"] for r in got] == [None, None, None, None]
+    assert [str(r["t"]) if r["t"] else None for r in got] == [
+        "2023-01-01 10:00:00.123000", None, None, "2023-01-01 10:00:00"]
+
+
+def test_purchase_positions_survive_a_hot_customer(spark):
+    from mealpath.operators.ranking import ordered_positions
+    from pyspark.sql import functions as F
+    rows = [(1 if i % 3 else 2, i, f"2024-01-{1 + i % 5:02d}") for i in range(1, 3001)]
+    df = spark.createDataFrame(rows, "c BIGINT, id BIGINT, d STRING").withColumn("d", F.to_date("d"))
+    got = ordered_positions(df, ["c"], "d", "id", block_size=16).collect()
+    by = {}
+    for r in got:
+        by.setdefault(r["c"], []).append(r)
+    for c, rs in by.items():
+        rs.sort(key=lambda r: (r["d"], r["id"]))
+        assert [r["position"] for r in rs] == list(range(1, len(rs) + 1))
