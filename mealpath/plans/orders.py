@@ -121,3 +121,27 @@ def users_with_roles(spark: SparkSession, root: str) -> DataFrame:
     roles = spark.createDataFrame(ROLES, ROLES_SCHEMA)
     return ops.users_with_roles(_users(spark, root, ["user_id", "email", "full_name", "phone_number", "role_id"]),
                                 roles)
+
+
+CHECK_SERVICEABLE_SQL = """WITH p AS (SELECT order_id,
+    CAST(nullif(regexp_extract(delivery_location, '(?:^|[^0-9])([0-9]{6})(?:[^0-9]|$)', 1), '') AS INT) AS pincode
+  FROM (SELECT DISTINCT * FROM food_orders))
+SELECT order_id, pincode, CASE WHEN pincode IS NULL THEN 'no_pincode'
+  WHEN pincode NOT BETWEEN 500001 AND 500025 THEN 'outside_area' ELSE 'ok' END AS outcome FROM p"""
+
+STATUS_VOCABULARY_SQL = """WITH r AS (
+  SELECT 'food_orders' AS table_name, order_status AS raw_value, count(*) AS row_count FROM food_orders GROUP BY 2
+  UNION ALL SELECT 'deliveries', status, count(*) FROM deliveries GROUP BY 2
+  UNION ALL SELECT 'agents', status, count(*) FROM agents GROUP BY 2),
+s AS (SELECT *, regexp_replace(lower(trim(raw_value)), '\\s+', '_', 'g') AS slug FROM r)
+SELECT table_name, raw_value, coalesce(CASE
+  WHEN table_name = 'food_orders' THEN CASE slug WHEN 'pending' THEN 'Pending' WHEN 'order_confirmed' THEN 'Order Confirmed'
+    WHEN 'preparing' THEN 'Preparing' WHEN 'out_for_delivery' THEN 'Out for Delivery' WHEN 'completed' THEN 'Completed'
+    WHEN 'cancelled' THEN 'Cancelled' WHEN 'canceled' THEN 'Cancelled' WHEN 'new' THEN 'New'
+    WHEN 'in_progress' THEN 'In Progress' WHEN 'delayed' THEN 'Delayed' END
+  WHEN table_name = 'deliveries' THEN CASE slug WHEN 'unassigned' THEN 'Unassigned' WHEN 'assigned' THEN 'Assigned'
+    WHEN 'out_for_delivery' THEN 'Out for Delivery' WHEN 'delivered_on_time' THEN 'Delivered on time'
+    WHEN 'delivered_delayed' THEN 'Delivered delayed' WHEN 'cancelled' THEN 'Cancelled' END
+  ELSE CASE slug WHEN 'available' THEN 'available' WHEN 'on_delivery' THEN 'on delivery'
+    WHEN 'in_delivery' THEN 'on delivery' WHEN 'off_duty' THEN 'off duty' WHEN 'not_at_work' THEN 'off duty' END
+  END, raw_value) AS canonical, row_count FROM s"""
