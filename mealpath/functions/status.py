@@ -87,3 +87,11 @@ def is_status(c, *labels: str) -> Column:
 
 
 DELIVERED = ("delivered on time", "delivered delayed")
+
+
+def order_status_from_delivery(c) -> Column:
+    """Order status implied by a delivery status: Assigned or Unassigned mean Preparing,
+    Out for Delivery and Cancelled carry over, anything else means Completed."""
+    k = status_key(c)
+    return (F.when(k.isin("assigned", "unassigned"), "Preparing").when(k == "out for delivery", "Out for Delivery")
+            .when(k == "cancelled", "Cancelled").otherwise("Completed"))

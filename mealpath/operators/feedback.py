@@ -47,30 +47,41 @@ def _map(d: dict) -> Column:
     return F.create_map(*pairs)
 
 
-def polarity(text, lexicon: dict | None = None, intensifiers: dict | None = None,
-             negators: list | None = None) -> Column:
-    """Lexicon polarity of a text column in [-1, 1]; 0 with no lexicon word or NULL text."""
+def tokens(text) -> Column:
+    """Lower-cased words, emoticons and emoji of a text column; empty for NULL."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.regexp_extract_all(F.lower(F.coalesce(c, F.lit(""))), F.lit(TOKEN), 0)
+
+
+def polarity_of_tokens(toks, lexicon: dict | None = None, intensifiers: dict | None = None,
+                       negators: list | None = None) -> Column:
+    """Polarity in [-1, 1] of a token array column; 0 with no lexicon word.
+
+    Each token is paired with the one before it (the array shifted by one),
+    so every token is looked at once and nothing is re-tokenised.
+    """
     lex = _map(lexicon or POLARITY)
     boost = _map(intensifiers or INTENSIFIERS)
     neg = F.array(*[F.lit(w) for w in (negators or NEGATORS)])
-    c = F.col(text) if isinstance(text, str) else text
-    tokens = F.regexp_extract_all(F.lower(F.coalesce(c, F.lit(""))), F.lit(TOKEN), 0)
+    t = F.col(toks) if isinstance(toks, str) else toks
+    prev = F.concat(F.array(F.lit(None).cast("string")), F.slice(t, 1, F.greatest(F.size(t) - 1, F.lit(0))))
 
-    def word_score(tok, i):
-        prev = F.when(i > 0, F.element_at(tokens, i))
+    def word_score(tok, before):
         base = F.try_element_at(lex, tok)
-        factor = F.coalesce(F.try_element_at(boost, prev), F.lit(1.0))
-        negated = F.coalesce(F.array_contains(neg, prev), F.lit(False))
+        factor = F.coalesce(F.try_element_at(boost, before), F.lit(1.0))
+        negated = F.coalesce(F.array_contains(neg, before), F.lit(False))
         return base * F.when(negated, F.lit(NEGATION_FACTOR)).otherwise(factor)
 
-    scores = F.filter(F.transform(tokens, word_score), lambda s: s.isNotNull())
+    scores = F.filter(F.zip_with(t, prev, word_score), lambda s: s.isNotNull())
     total = F.aggregate(scores, F.lit(0.0), lambda acc, s: acc + s)
     mean = F.when(F.size(scores) > 0, total / F.size(scores)).otherwise(F.lit(0.0))
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), mean))
 
 
 def score_sentiment(feedback: DataFrame, text: str = "comment", out: str = "polarity") -> DataFrame:
-    return feedback.withColumn(out, polarity(text))
+    """Add the lexicon polarity of ``text``; tokens are computed once per row."""
+    return (feedback.withColumn("_tokens", tokens(text))
+            .withColumn(out, polarity_of_tokens("_tokens")).drop("_tokens"))
 
 
 def sentiment_label(p) -> Column:

@@ -235,8 +235,12 @@ def share_of_total(df: DataFrame, value: str, by: list[str] | None = None, scale
     return df.withColumn(out, F.try_divide(F.col(value) * F.lit(scale), F.sum(value).over(w)))
 
 
-def approx_distinct_customers_by_month(orders: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog estimate of distinct customers per month, with the exact order count."""
+def approx_distinct_customers_by_month(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog estimate of distinct customers per month, with the exact order count.
+
+    rsd 0.01 gives a sketch of 2^14 registers (standard error about 0.9%),
+    small enough for whole-stage code generation of the aggregate.
+    """
     d = dated_orders(orders)
     return (d.groupBy(F.date_format("day", "yyyy-MM").alias("month"))
             .agg(F.approx_count_distinct("customer_id", rsd).alias("customers"),

@@ -29,13 +29,15 @@ def scan_table(spark: SparkSession, root: str, name: str,
 
 
 def drop_copies(df: DataFrame, name: str) -> DataFrame:
-    """Count exactly repeated rows of a table once."""
-    key = COPY_KEYS.get(name)
-    if key is None:
+    """Count exactly repeated rows of a table once.
+
+    Copies share their key, so a distinct over the key and the projected
+    columns keeps one row per key. It plans as a hash aggregate on the
+    grouping columns, with duplicates already dropped inside each map task.
+    """
+    if COPY_KEYS.get(name) is None:
         return df
-    if key in df.columns:
-        return df.dropDuplicates([key])
-    return df.dropDuplicates()
+    return df.distinct()
 
 
 def table(spark: SparkSession, root: str, name: str,
@@ -72,16 +74,17 @@ def table_by(spark: SparkSession, root: str, name: str, by: str,
              columns: Iterable[str] | None = None) -> DataFrame:
     """Deduplicated rows hash-partitioned on ``by``.
 
-    Copies share their key and therefore also ``by``; deduplicating on
-    (``by``, key) after a shuffle on ``by`` lets a later join or aggregate on
-    ``by`` reuse the same partitioning instead of shuffling the table twice.
+    Copies share their key and therefore also ``by``; a distinct after a
+    shuffle on ``by`` needs no second exchange, and a later join or aggregate
+    on ``by`` reuses the same partitioning instead of shuffling the table
+    again.
     """
     key = COPY_KEYS[name]
     df = scan_table(spark, root, name)
     if columns is not None:
         cols = list(columns)
         df = df.select(*dict.fromkeys(cols + [by, key]))
-    out = df.repartition(by).dropDuplicates([by, key])
+    out = df.repartition(by).distinct()
     if columns is not None:
         out = out.select(*columns)
     return out

@@ -58,23 +58,30 @@ def _none(v):
 
 
 def apply_requests(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    frames = list(batches)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    order = pdf["seq"].to_numpy().argsort(kind="stable")
     if state.exists:
         known, status, has_d, agent, pickup = state.get
         s = {"known": known, "order_status": status, "has_delivery": has_d, "agent_id": agent, "pickup_time": pickup}
     else:
         first = pdf.iloc[0]
-        known = bool(first["_known"]) if _none(first["_known"]) is not None else False
-        s = {"known": known, "order_status": _none(first["_start_status"]),
-             "has_delivery": bool(first["_has_d"]) if _none(first["_has_d"]) is not None else False,
+        s = {"known": _none(first["_known"]) is not None,
+             "order_status": _none(first["_start_status"]),
+             "has_delivery": _none(first["_has_d"]) is not None,
              "agent_id": _none(first["_agent_id"]), "pickup_time": _none(first["_pickup_time"])}
-    out = []
-    for row in pdf.itertuples(index=False):
-        ok = step(s, row.event, _none(row.reason), _none(row.event_time))
-        out.append((int(row.seq), int(row.order_id), row.event, ok, s["order_status"] if s["known"] else None))
+    seqs = pdf["seq"].to_numpy()[order]
+    events = pdf["event"].to_numpy()[order]
+    reasons = pdf["reason"].to_numpy()[order]
+    times = pdf["event_time"].to_numpy()[order]
+    accepted, statuses = [], []
+    for ev, reason, t in zip(events, reasons, times):
+        accepted.append(step(s, ev, _none(reason), None if pd.isna(t) else pd.Timestamp(t).to_pydatetime()))
+        statuses.append(s["order_status"] if s["known"] else None)
     state.update((s["known"], s["order_status"], s["has_delivery"],
                   None if s["agent_id"] is None else int(s["agent_id"]), s["pickup_time"]))
-    yield pd.DataFrame(out, columns=["seq", "order_id", "event", "accepted", "order_status"])
+    yield pd.DataFrame({"seq": seqs, "order_id": key[0], "event": events, "accepted": accepted,
+                        "order_status": statuses})
 
 
 def start_state(orders: DataFrame, deliveries: DataFrame) -> DataFrame:

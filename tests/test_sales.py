@@ -95,3 +95,23 @@ def test_purchase_positions_survive_a_hot_customer(spark):
     for c, rs in by.items():
         rs.sort(key=lambda r: (r["d"], r["id"]))
         assert [r["position"] for r in rs] == list(range(1, len(rs) + 1))
+
+
+def test_lookup_rows_and_clean_dates(spark):
+    from mealpath.operators.lookups import clean_dates, lookup_rows
+    from pyspark.sql import functions as F
+    t = spark.createDataFrame([(1, "a", "2024-01-01"), (2, "b", "bad"), (3, "c", "2024-02-30")],
+                              "id BIGINT, name STRING, d STRING")
+    keys = spark.createDataFrame([(1,), (2,), (9,)], "id BIGINT")
+    assert sorted(r["id"] for r in lookup_rows(t, keys, "id").collect()) == [1, 2]
+    assert [r["id"] for r in lookup_rows(t, keys, "id", F.col("name") == "b").collect()] == [2]
+    cleaned = clean_dates(t, "day", {"d": "day"}).collect()
+    assert [(r["id"], str(r["day"])) for r in cleaned] == [(1, "2024-01-01")]
+
+
+def test_order_status_from_delivery(spark):
+    from mealpath.functions.status import order_status_from_delivery
+    df = spark.createDataFrame([("Assigned",), ("unassigned",), ("Out for delivery",), ("Cancelled",),
+                                ("Delivered on time",)], "s STRING")
+    got = [r["o"] for r in df.select(order_status_from_delivery("s").alias("o")).collect()]
+    assert got == ["Preparing", "Preparing", "Out for Delivery", "Cancelled", "Completed"]
