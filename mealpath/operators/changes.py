@@ -29,6 +29,8 @@ def _max_id(df: DataFrame, col: str, alias: str) -> DataFrame:
 def insert_if_absent(table: DataFrame, rows: DataFrame, key: str | Column, seq: str = "seq") -> tuple[DataFrame, DataFrame]:
     """Add rows whose key is unseen; among requests for one key the first wins.
 
+    A request without a key (NULL) is rejected.
+
     ``key`` may be an expression (for example a normalised email). Returns
     (new table, outcomes with ``accepted`` and ``reason``).
     """
@@ -37,7 +39,7 @@ def insert_if_absent(table: DataFrame, rows: DataFrame, key: str | Column, seq:
     existing = table.select(k.alias("_k")).distinct()
     first = req.groupBy("_k").agg(F.min(seq).alias("_first"))
     outcome = (req.join(first, "_k", "left").join(existing.withColumn("_exists", F.lit(True)), "_k", "left")
-               .withColumn("reason", F.when(F.col("_exists"), "exists")
+               .withColumn("reason", F.when(F.col("_k").isNull(), "missing_key").when(F.col("_exists"), "exists")
                            .when(F.col(seq) != F.col("_first"), "duplicate_request"))
                .withColumn("accepted", F.col("reason").isNull()))
     added = outcome.where("accepted").select(*table.columns)
