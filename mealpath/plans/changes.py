@@ -163,8 +163,10 @@ def derive_delay_issues(spark: SparkSession, root: str, issues_path: str | None
     except Exception:
         existing = spark.createDataFrame([], ISSUES_COLUMNS)
     new = ops.derive_delay_issues(table(spark, root, "deliveries"), existing)
-    staged = path.rstrip("/") + "_staging"
-    new.write.mode("overwrite").parquet(staged)
+    # the new issues are staged in this run's own folder, so the append reads
+    # a fixed set of rows and never the table it is appending to
+    staged = f"{run_dir(spark, 'derive_delay_issues_staging')}/new_issues"
+    new.write.parquet(staged)
     added = spark.read.parquet(staged)
     added.write.mode("append").parquet(path)
     return spark.read.parquet(staged)

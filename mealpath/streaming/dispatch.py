@@ -1,11 +1,15 @@
 """First-come dispatch run on a timer over a stream of delivery and agent changes.
 
 Each micro-batch carries upserts of deliveries and agents (whole rows keyed
-by their id). The batch function loads the state published by the previous
-batch, applies the changes, runs FIFO dispatch and publishes the new state
-under a version named by the batch id; unmatched deliveries and agents are
-carried forward in that state. A replayed batch rewrites the same version.
-Agent changes are part of the stream so that a freed agent triggers a batch.
+by their id). The state carried between batches is only what dispatch needs:
+the backlog (unassigned deliveries without an agent) and the agents. The
+batch function loads the state published by the previous batch, applies the
+changes (a delivery that is no longer waiting leaves the backlog), runs FIFO
+dispatch, and publishes the new state under a version named by the batch id;
+unmatched deliveries and agents are carried forward. A replayed batch
+rewrites the same version. Agent changes are part of the stream so that a
+freed agent triggers a batch. The backlog and the fleet bound the state, not
+the size of the deliveries table.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mealpath.operators.dispatch import apply_dispatch, dispatch_fifo
+from mealpath.functions.status import status_key
 from mealpath.schemas import RAW_SCHEMAS
 from mealpath.session import run_dir
 from mealpath.sources.sinks import publish, published_version
@@ -39,10 +44,15 @@ def change_stream(deliveries: DataFrame, agents: DataFrame) -> DataFrame:
 
 
 def _upsert(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    latest = changes.dropDuplicates([key])
+    latest = changes.distinct()
     return current.join(latest.select(key), key, "left_anti").unionByName(latest)
 
 
+def waiting(deliveries: DataFrame) -> DataFrame:
+    """Deliveries that still wait for an agent."""
+    return deliveries.where((status_key("status") == "unassigned") & F.col("agent_id").isNull())
+
+
 def run_batch(spark: SparkSession, batch: DataFrame, batch_id: int, orders: DataFrame, state_root: str) -> None:
     prev = published_version(spark, state_root)
     if prev is not None and int(prev) >= batch_id:
@@ -53,13 +63,13 @@ def run_batch(spark: SparkSession, batch: DataFrame, batch_id: int, orders: Data
     else:
         deliveries = spark.read.parquet(f"{state_root}/v={prev}/deliveries")
         agents = spark.read.parquet(f"{state_root}/v={prev}/agents")
-    deliveries = _upsert(deliveries, batch.where(F.col("kind") == "delivery").select("d.*"), "delivery_id")
+    backlog = waiting(_upsert(deliveries, batch.where(F.col("kind") == "delivery").select("d.*"), "delivery_id"))
     agents = _upsert(agents, batch.where(F.col("kind") == "agent").select("a.*"), "agent_id")
-    pairs = dispatch_fifo(deliveries, orders, agents).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    pairs = dispatch_fifo(backlog, orders, agents).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     pairs.write.mode("overwrite").parquet(f"{state_root}/pairs/batch={batch_id}")
     pairs = spark.read.parquet(f"{state_root}/pairs/batch={batch_id}")
-    new_d, new_a = apply_dispatch(deliveries, agents, pairs.drop("batch_id"))
-    publish(spark, {"deliveries": new_d, "agents": new_a}, state_root, str(batch_id))
+    new_d, new_a = apply_dispatch(backlog, agents, pairs.drop("batch_id"))
+    publish(spark, {"deliveries": waiting(new_d), "agents": new_a}, state_root, str(batch_id))
 
 
 def start_dispatch(spark: SparkSession, changes: DataFrame, orders: DataFrame, state_root: str,

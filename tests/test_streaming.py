@@ -85,3 +85,31 @@ def test_stream_dispatch_equals_batch(spark, root, tmp_path):
     batch = changes.dispatch_fifo(spark, root, str(tmp_path / "b"))
     cols = ["pair_no", "delivery_id", "order_id", "agent_id"]
     assert_same_rows(rows_of_spark(got, cols), rows_of_spark(batch, cols), "stream_dispatch")
+
+
+def test_dispatch_batches_carry_backlog_forward(spark):
+    from mealpath.streaming.dispatch import run_batch
+    from mealpath.sources.sinks import read_published
+    import tempfile
+    state = tempfile.mkdtemp(prefix="dispatch-state-")
+    orders = spark.createDataFrame([(1, "Completed", "2024-01-01", "2024-01-01 10:00:00"),
+                                    (2, "Completed", "2024-01-02", "2024-01-02 10:00:00"),
+                                    (3, "Completed", "2024-01-03", "2024-01-03 10:00:00")],
+                                   "order_id BIGINT, order_status STRING, order_date STRING, order_time STRING")
+    dschema = ("delivery_id BIGINT, order_id BIGINT, agent_id BIGINT, status STRING, "
+               "pickup_time TIMESTAMP_NTZ, delivery_time TIMESTAMP_NTZ")
+    aschema = "agent_id BIGINT, name STRING, status STRING"
+
+    def batch(ds, ags):
+        from mealpath.streaming.dispatch import change_stream
+        return change_stream(spark.createDataFrame(ds, dschema), spark.createDataFrame(ags, aschema))
+
+    # three waiting deliveries, one free agent: the oldest is paired, two wait
+    run_batch(spark, batch([(10, 1, None, "Unassigned", None, None), (20, 2, None, "Unassigned", None, None),
+                            (30, 3, None, "Unassigned", None, None)], [(7, "A", "available")]), 0, orders, state)
+    # the agent is freed again and a second one joins: the two that waited are paired
+    run_batch(spark, batch([], [(7, "A", "available"), (8, "B", "Available")]), 1, orders, state)
+    pairs = spark.read.parquet(f"{state}/pairs").collect()
+    got = sorted((r["batch_id"], r["delivery_id"], r["agent_id"]) for r in pairs)
+    assert got == [(0, 10, 7), (1, 20, 7), (1, 30, 8)]
+    assert read_published(spark, state, "deliveries").count() == 0
