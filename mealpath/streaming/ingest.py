@@ -23,6 +23,7 @@ def start_ingest(spark: SparkSession, source: DataFrame, out: str, trigger: dict
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         good, bad = clean_orders(batch)
+        good = good.select(*INGESTED_COLUMNS)
         good.write.mode("overwrite").parquet(f"{out}/orders/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
 
@@ -32,8 +33,14 @@ def start_ingest(spark: SparkSession, source: DataFrame, out: str, trigger: dict
     return w.start()
 
 
+INGESTED_COLUMNS = ["order_id", "customer_id", "total_price", "order_status", "delivery_location",
+                    "order_date", "order_time"]
+
+
 def read_ingested(spark: SparkSession, out: str, what: str = "orders") -> DataFrame:
-    return spark.read.parquet(f"{out}/{what}").drop("batch")
+    """The ingested table (all micro-batches); clean orders carry the clean-table columns."""
+    df = spark.read.parquet(f"{out}/{what}").drop("batch")
+    return df.select(*INGESTED_COLUMNS) if what == "orders" else df
 
 
 def stream_ingest_orders(spark: SparkSession, root: str, out: str | None = None,

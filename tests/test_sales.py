@@ -115,3 +115,14 @@ def test_order_status_from_delivery(spark):
                                 ("Delivered on time",)], "s STRING")
     got = [r["o"] for r in df.select(order_status_from_delivery("s").alias("o")).collect()]
     assert got == ["Preparing", "Preparing", "Out for Delivery", "Cancelled", "Completed"]
+
+
+def test_approx_distinct_customers_within_two_percent(spark, root, duck):
+    got = {r["month"]: (r["customers"], r["orders"]) for r in sales.approx_distinct_customers_by_month(spark, root).collect()}
+    rows = duck.execute(f"""WITH {sales.ORDERS_CTE}
+        SELECT strftime(day, '%Y-%m'), count(DISTINCT customer_id), count(*) FROM od WHERE day IS NOT NULL GROUP BY 1""").fetchall()
+    assert len(got) == len(rows)
+    for month, exact, n in rows:
+        est, orders = got[month]
+        assert orders == n
+        assert abs(est - exact) <= max(1, 0.02 * exact)

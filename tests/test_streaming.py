@@ -48,7 +48,9 @@ def test_ingest_restart_gives_same_rows(spark, root, duck, tmp_path):
 
 def test_ingest_job(spark, root, duck, tmp_path):
     got = ingest.stream_ingest_orders(spark, root, str(tmp_path / "o"))
-    assert_matches_sql(got.drop("assigned_agent_id"), duck, LOAD_ORDER_SNAPSHOT_SQL, "stream_ingest_orders")
+    assert got.columns == ["order_id", "customer_id", "total_price", "order_status", "delivery_location",
+                           "order_date", "order_time"]
+    assert_matches_sql(got, duck, LOAD_ORDER_SNAPSHOT_SQL, "stream_ingest_orders")
 
 
 def test_order_status_stream_equals_batch(spark, root, tmp_path):
