@@ -220,3 +220,37 @@ def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Monthly totals with peaks, without writing the report (the headline query)."""
     return ops.monthly_sales_with_peaks(
         _orders(spark, root, ["order_id", "total_price", "order_date"]))
+
+
+REPORT_YEAR = 2024
+REPORT_MONTH = 12
+
+
+def monthly_revenue(spark: SparkSession, root: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Monthly totals of one year (all statuses), read through a half-open date range."""
+    return ops.monthly_revenue(_orders(spark, root, ["order_id", "total_price", "order_date"]), year)
+
+
+MONTHLY_REVENUE_SQL = f"""WITH {ORDERS_CTE}
+SELECT CAST(month(day) AS INT) AS month, CAST(sum(total_price) AS DECIMAL(28,2)) AS revenue
+FROM od WHERE day >= DATE '{REPORT_YEAR}-01-01' AND day < DATE '{REPORT_YEAR + 1}-01-01' GROUP BY 1"""
+
+
+def item_sales(spark: SparkSession, root: str, month: int = REPORT_MONTH, year: int | None = None) -> DataFrame:
+    """Quantity per item name in one calendar month (pooled over years unless ``year`` is given),
+    with its share of the month and the best seller flagged."""
+    menu = table(spark, root, "menu_items", ["item_id", "name"])
+    return _flag_item_sales(ops.item_sales(_sold(spark, root), menu, month, year))
+
+
+def _flag_item_sales(q: DataFrame) -> DataFrame:
+    # the best seller is a one-row aggregate, so broadcasting it is bounded
+    best = ops.best_seller(q).select(F.col("name").alias("_best"))
+    return (ops.share_of_total(q, "quantity").crossJoin(F.broadcast(best))
+            .withColumn("is_best", F.col("name") == F.col("_best")).drop("_best"))
+
+
+ITEM_SALES_SQL = f"""WITH {_SOLD_CTE},
+q AS (SELECT name, CAST(sum(quantity) AS BIGINT) AS quantity FROM s WHERE month = {REPORT_MONTH} GROUP BY 1)
+SELECT name, quantity, 100.0 * quantity / nullif(sum(quantity) OVER (), 0) AS share,
+       row_number() OVER (ORDER BY quantity DESC, name COLLATE "C") = 1 AS is_best FROM q"""

@@ -20,6 +20,8 @@ CASES = [
     ("best_sellers_by_calendar_month", sales.best_sellers_by_calendar_month,
      sales.BEST_SELLERS_BY_CALENDAR_MONTH_SQL),
     ("monthly_sales", sales.monthly_sales, sales.SALES_TREND_REPORT_SQL),
+    ("monthly_revenue", sales.monthly_revenue, sales.MONTHLY_REVENUE_SQL),
+    ("item_sales", sales.item_sales, sales.ITEM_SALES_SQL),
 ]
 
 
