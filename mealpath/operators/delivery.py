@@ -208,10 +208,16 @@ def recent_assignments(deliveries: DataFrame, k: int = 5) -> DataFrame:
                       "pickup_time")
 
 
-def staff_directory(agents: DataFrame, users: DataFrame) -> DataFrame:
-    """Agents with their user's email, phone and join date (agents with no user row drop)."""
+def staff_directory(agents: DataFrame, users: DataFrame, query: str | None = None) -> DataFrame:
+    """Agents with their user's email, phone and join date (agents with no user row drop).
+
+    An all-digit ``query`` selects that agent id; any other query returns everyone.
+    """
     u = users.select(F.col("user_id").alias("agent_id"), "email", "phone_number", "created_at")
-    return agents.select("agent_id", "name", "status").join(u, "agent_id", "inner")
+    out = agents.select("agent_id", "name", "status").join(u, "agent_id", "inner")
+    if query is not None and query.strip().isdigit():
+        out = out.where(F.col("agent_id") == int(query.strip()))
+    return out
 
 
 STAFF_ORDER = ["available", "on delivery", "off duty"]
@@ -340,13 +346,18 @@ def order_agent_contacts(orders: DataFrame, deliveries: DataFrame, users: DataFr
     return j.select("order_id", "agent_id", outcome.alias("outcome"), "full_name", "email", "phone_number")
 
 
-def unassigned_orders(deliveries: DataFrame, orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Unassigned trips with their order total, location and customer name."""
+def unassigned_orders(deliveries: DataFrame, orders: DataFrame, users: DataFrame,
+                      limit: int | None = None) -> DataFrame:
+    """Unassigned trips with their order total, location and customer name.
+
+    With ``limit`` only a preview of that many rows is returned, lowest delivery id first.
+    """
     d = deliveries.where(status_key("status") == "unassigned").select("delivery_id", "order_id")
     o = orders.select("order_id", "customer_id", "total_price", "delivery_location")
     u = users.select(F.col("user_id").alias("customer_id"), "full_name")
-    return d.join(o, "order_id", "inner").join(u, "customer_id", "inner").select(
+    out = d.join(o, "order_id", "inner").join(u, "customer_id", "inner").select(
         "delivery_id", "order_id", "total_price", "delivery_location", "full_name")
+    return out.orderBy("delivery_id").limit(limit) if limit else out
 
 
 def order_details(orders: DataFrame, users: DataFrame, deliveries: DataFrame,

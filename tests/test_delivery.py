@@ -68,3 +68,17 @@ def test_quantiles_within_rank_error(spark, root, duck):
             hi = sum(1 for x in values if x <= v)
             target = q * n
             assert lo - slack <= target <= hi + slack
+
+
+def test_staff_directory_query_and_preview(spark, root):
+    from mealpath.operators import delivery as ops
+    from mealpath.sources.tables import table
+    agents, users = table(spark, root, "agents"), table(spark, root, "app_users")
+    everyone = ops.staff_directory(agents, users).count()
+    some_id = ops.staff_directory(agents, users).first()["agent_id"]
+    assert [r["agent_id"] for r in ops.staff_directory(agents, users, f" {some_id} ").collect()] == [some_id]
+    assert ops.staff_directory(agents, users, "rider").count() == everyone
+    full = delivery.unassigned_orders(spark, root)
+    preview = ops.unassigned_orders(table(spark, root, "deliveries"), table(spark, root, "food_orders"), users, 5)
+    ids = [r["delivery_id"] for r in preview.collect()]
+    assert ids == sorted(r["delivery_id"] for r in full.collect())[:5]
