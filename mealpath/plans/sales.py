@@ -13,6 +13,7 @@ from mealpath.sources.tables import table, table_by
 AS_OF_DAY = "2024-12-31"
 
 ORDER_COLS = ["order_id", "customer_id", "total_price", "order_status", "order_date"]
+SPEND_COLS = ["order_id", "customer_id", "total_price", "order_date"]
 
 
 def _orders(spark, root, cols=None):
@@ -86,7 +87,7 @@ SELECT DISTINCT CAST(year(day) AS INT) AS year FROM od WHERE day IS NOT NULL"""
 
 def customer_daily_spend(spark: SparkSession, root: str) -> DataFrame:
     """Order count and spend per customer and order date."""
-    return ops.customer_daily_spend(_orders(spark, root))
+    return ops.customer_daily_spend(_orders(spark, root, SPEND_COLS))
 
 
 CUSTOMER_DAILY_SPEND_SQL = f"""WITH {ORDERS_CTE}
@@ -150,7 +151,7 @@ AVERAGE_ORDER_VALUE_SQL = """SELECT coalesce(sum(CAST(total_price AS DOUBLE)) /
 
 def recent_orders(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's five latest orders by order date."""
-    return ops.recent_orders(_orders(spark, root), 5)
+    return ops.recent_orders(_orders(spark, root, SPEND_COLS), 5)
 
 
 RECENT_ORDERS_SQL = f"""WITH {ORDERS_CTE},
@@ -162,7 +163,7 @@ SELECT * FROM r WHERE recency <= 5"""
 
 def purchase_history(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's orders numbered in date order."""
-    return ops.purchase_history(_orders(spark, root))
+    return ops.purchase_history(_orders(spark, root, SPEND_COLS))
 
 
 PURCHASE_HISTORY_SQL = f"""WITH {ORDERS_CTE}
