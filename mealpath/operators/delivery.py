@@ -338,8 +338,12 @@ def last_delivery(deliveries: DataFrame) -> DataFrame:
 def order_agent_contacts(orders: DataFrame, deliveries: DataFrame, users: DataFrame) -> DataFrame:
     """Per order: the delivering agent's contacts, or no_agent / agent_not_a_user."""
     d = last_delivery(deliveries.select("delivery_id", "order_id", "agent_id"))
-    u = users.select(F.col("user_id").alias("agent_id"), "full_name", "email", "phone_number",
-                     F.lit(True).alias("_known"))
+    # Only fleet-many agent ids occur; cutting the users to those first keeps
+    # the order rows from being shuffled on a key with so few values, and
+    # lets the size-based join choice broadcast the small contact set.
+    ids = d.select("agent_id").where(F.col("agent_id").isNotNull()).distinct()
+    u = (users.select(F.col("user_id").alias("agent_id"), "full_name", "email", "phone_number")
+         .join(ids, "agent_id", "left_semi").withColumn("_known", F.lit(True)))
     j = orders.select("order_id").join(d, "order_id", "left").join(u, "agent_id", "left")
     outcome = (F.when(F.col("agent_id").isNull(), "no_agent")
                .when(F.col("_known").isNull(), "agent_not_a_user").otherwise("ok"))
