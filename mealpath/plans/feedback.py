@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealpath.operators import feedback as ops
-from mealpath.session import run_dir
+from mealpath.session import run_dir, shared_dir
 from mealpath.sources.tables import table, table_by
 
 
@@ -73,7 +73,6 @@ def standardize_feedback(spark: SparkSession, root: str) -> DataFrame:
 def _standardized_checkpoint(spark, root):
     # The fit reads the standardized rows several times; a reliable checkpoint
     # cuts the lineage and survives lost executors.
-    from mealpath.session import shared_dir
     shared_dir(spark)
     return ops.standardized_feedback(_joined(spark, root)).checkpoint()
 

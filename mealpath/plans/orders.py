@@ -43,8 +43,7 @@ FROM (SELECT DISTINCT * FROM food_orders) o JOIN it USING (order_id)"""
 
 def page_orders(spark: SparkSession, root: str, page: int = 3, per_page: int = 20) -> DataFrame:
     """Page 3 of 20 orders of known customers, newest id first."""
-    from mealpath.operators.orders import search_orders
-    found = search_orders(_orders(spark, root, ["order_id", "customer_id", "order_status", "total_price"]),
+    found = ops.search_orders(_orders(spark, root, ["order_id", "customer_id", "order_status", "total_price"]),
                           _users(spark, root, ["user_id", "full_name"]))
     return ops.page_orders(found, page, per_page)
 
