@@ -140,7 +140,8 @@ def feedback_sentiment_report(scored: DataFrame) -> DataFrame:
 def feedback_with_orders(feedback: DataFrame, orders: DataFrame) -> DataFrame:
     """Feedback of known orders with the order's total, location and raw time text."""
     o = orders.select("order_id", "total_price", "delivery_location", "order_time")
-    return feedback.select("feedback_id", "order_id", "rating", "comment").join(o, "order_id", "inner")
+    return feedback.select("feedback_id", "order_id", "rating", "comment").join(o, "order_id", "inner").select(
+        "feedback_id", "order_id", "rating", "comment", "total_price", "delivery_location", "order_time")
 
 
 def standardize(df: DataFrame, columns: list[str], suffix: str = "_z") -> DataFrame:

@@ -97,3 +97,8 @@ def test_cluster_job_runs(spark, root):
     out = feedback.feedback_anomaly_detection(spark, root)
     assert set(out.columns) >= {"feedback_id", "reason"}
     out.count()
+
+
+def test_feedback_with_orders_column_order(spark, root):
+    assert feedback.feedback_with_orders(spark, root).columns == [
+        "feedback_id", "order_id", "rating", "comment", "total_price", "delivery_location", "order_time"]
