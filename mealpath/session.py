@@ -32,8 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Jobs write checkpoints and intermediate tables here. The folder comes from
-    the session (``spark.checkpoint.dir``); only when the session names none,
-    as in a local run, a fresh folder is made and registered.
+    the session (``spark.checkpoint.dir``). Only a local session that names
+    none gets a fresh temporary folder; a cluster session must name one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -41,6 +41,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="mealpath-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")

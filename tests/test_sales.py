@@ -128,3 +128,11 @@ def test_approx_distinct_customers_within_two_percent(spark, root, duck):
         est, orders = got[month]
         assert orders == n
         assert abs(est - exact) <= max(1, 0.02 * exact)
+
+
+def test_shared_dir_comes_from_the_session(spark):
+    from mealpath.session import run_dir, shared_dir
+    base = shared_dir(spark)
+    assert base == spark.sparkContext.getCheckpointDir().rstrip("/")
+    a, b = run_dir(spark, "job"), run_dir(spark, "job")
+    assert a != b and a.startswith(base)
