@@ -271,3 +271,45 @@ def test_delete_by_key_removes_children(spark):
                                             [(links, "item_id")])
     assert [r["item_id"] for r in kept.collect()] == [2]
     assert [(r["item_id"], r["preference_id"]) for r in kept_links.collect()] == [(2, 1)]
+
+
+def test_update_by_key_stamps_modified_time(spark):
+    t0 = datetime.datetime(2024, 1, 1)
+    menu = _df(spark, [(1, "Tea", Decimal("20.00"), t0), (2, "Coffee", Decimal("30.00"), t0)],
+               "item_id BIGINT, name STRING, price DECIMAL(18,2), modified_at TIMESTAMP_NTZ")
+    t1, t2 = datetime.datetime(2024, 2, 1), datetime.datetime(2024, 3, 1)
+    ch = _df(spark, [(1, 1, Decimal("22.00"), t1), (2, 1, Decimal("25.00"), t2), (3, 9, Decimal("1.00"), t1)],
+             "seq BIGINT, item_id BIGINT, price DECIMAL(18,2), event_time TIMESTAMP_NTZ")
+    new, outcome = ops.update_by_key(menu, ch, "item_id", ["price"], stamp="modified_at")
+    got = {r["item_id"]: (r["price"], r["modified_at"]) for r in new.collect()}
+    assert got == {1: (Decimal("25.00"), t2), 2: (Decimal("30.00"), t0)}
+    assert {r["seq"]: r["reason"] for r in outcome.collect()} == {1: None, 2: None, 3: "unknown_key"}
+
+
+def test_add_menu_items_links_each_preference(spark):
+    schema = ("item_id BIGINT, name STRING, description STRING, price DECIMAL(18,2), category_id BIGINT, "
+              "available BOOLEAN, image_url STRING, created_at TIMESTAMP_NTZ, modified_at TIMESTAMP_NTZ")
+    menu = _df(spark, [(5, "Tea", None, Decimal("20.00"), 1, True, None, None, None)], schema)
+    links = _df(spark, [(5, 1)], "item_id BIGINT, preference_id BIGINT")
+    rows = _df(spark, [(1, "Chai", Decimal("25.00"), [1, 2, 2]), (2, None, Decimal("9.00"), [3]),
+                       (3, "Lassi", Decimal("40.00"), [])],
+               "seq BIGINT, name STRING, price DECIMAL(18,2), preference_ids ARRAY<BIGINT>")
+    new_menu, new_links, outcome = ops.add_menu_items(menu, links, rows, "2024-05-01 09:00:00")
+    items = {r["item_id"]: (r["name"], r["available"]) for r in new_menu.collect()}
+    assert items == {5: ("Tea", True), 6: ("Chai", True), 8: ("Lassi", True)}
+    assert sorted((r["item_id"], r["preference_id"]) for r in new_links.collect()) == [(5, 1), (6, 1), (6, 2)]
+    assert {r["seq"]: r["accepted"] for r in outcome.collect()} == {1: True, 2: False, 3: True}
+
+
+def test_active_promotions_and_labels(spark):
+    promos = _df(spark, [(1, "A", "P1", Decimal("10.00"), "percentage", datetime.date(2024, 12, 1), datetime.date(2024, 12, 31)),
+                         (2, "B", "P2", Decimal("100.00"), "fixed", datetime.date(2024, 12, 31), datetime.date(2025, 1, 31)),
+                         (3, "C", "P3", Decimal("5.00"), "fixed", datetime.date(2024, 1, 1), datetime.date(2024, 12, 30))],
+                 "promotion_id BIGINT, title STRING, promo_code STRING, discount_amount DECIMAL(18,2), "
+                 "discount_type STRING, valid_from DATE, valid_until DATE")
+    users = _df(spark, [(1,), (2,)], "user_id BIGINT")
+    claims = _df(spark, [(1, 2, None, False)], "user_id BIGINT, promotion_id BIGINT, claimed_at TIMESTAMP_NTZ, used BOOLEAN")
+    got = {(r["user_id"], r["promotion_id"]): (r["discount"], r["is_claimed"])
+           for r in ops.active_promotions(users, promos, claims, "2024-12-31").collect()}
+    assert got == {(1, 1): ("10% off", False), (1, 2): ("₹100.00 off", True),
+                   (2, 1): ("10% off", False), (2, 2): ("₹100.00 off", False)}
