@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from mealpath.plans import changes
@@ -52,7 +53,9 @@ def test_ingest_job(spark, root, duck, tmp_path):
     assert_matches_sql(got, duck, LOAD_ORDER_SNAPSHOT_SQL, "stream_ingest_orders")
 
 
-def test_order_status_stream_equals_batch(spark, root, tmp_path):
+@pytest.mark.parametrize("which", ["root", "odd_root"])
+def test_order_status_stream_equals_batch(spark, request, which, tmp_path):
+    root = request.getfixturevalue(which)
     got = order_status.stream_order_status(spark, root, str(tmp_path / "s"))
     batch = changes.order_event_transitions(spark, root)
     cols = ["seq", "order_id", "event", "accepted", "order_status"]
@@ -81,7 +84,9 @@ def test_order_status_stream_survives_restart(spark, root, tmp_path):
     assert_same_rows(rows, rows_of_spark(batch, cols), "stream_order_status restart")
 
 
-def test_stream_dispatch_equals_batch(spark, root, tmp_path):
+@pytest.mark.parametrize("which", ["root", "odd_root"])
+def test_stream_dispatch_equals_batch(spark, request, which, tmp_path):
+    root = request.getfixturevalue(which)
     got = sdispatch.stream_dispatch(spark, root, str(tmp_path / "d"))
     batch = changes.dispatch_fifo(spark, root, str(tmp_path / "b"))
     cols = ["pair_no", "delivery_id", "order_id", "agent_id"]
