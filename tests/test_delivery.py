@@ -82,3 +82,61 @@ def test_staff_directory_query_and_preview(spark, root):
     preview = ops.unassigned_orders(table(spark, root, "deliveries"), table(spark, root, "food_orders"), users, 5)
     ids = [r["delivery_id"] for r in preview.collect()]
     assert ids == sorted(r["delivery_id"] for r in full.collect())[:5]
+
+
+DSCHEMA = ("delivery_id BIGINT, order_id BIGINT, agent_id BIGINT, status STRING, "
+           "pickup_time TIMESTAMP_NTZ, delivery_time TIMESTAMP_NTZ")
+
+
+def _trips(spark, rows):
+    import datetime
+    t0 = datetime.datetime(2024, 3, 1, 12, 0)
+    out = []
+    for i, (agent, status, minutes) in enumerate(rows, start=1):
+        end = None if minutes is None else t0 + datetime.timedelta(minutes=minutes)
+        out.append((i, 100 + i, agent, status, t0, end))
+    return spark.createDataFrame(out, DSCHEMA)
+
+
+def test_band_edges(spark):
+    from mealpath.functions.delivery import delay_band
+    df = spark.createDataFrame([(30.0,), (30.5,), (45.0,), (60.0,), (60.5,), (None,)], "m DOUBLE")
+    got = [r["b"] for r in df.select(delay_band("m").alias("b")).collect()]
+    assert got == ["On Time", "Slightly Delayed", "Slightly Delayed", "Delayed", "Over Delayed", "Over Delayed"]
+
+
+def test_unfinished_trips_lower_rate_not_mean(spark):
+    from mealpath.operators import delivery as ops
+    agents = spark.createDataFrame([(1, "A", "available"), (2, "B", "available")], "agent_id BIGINT, name STRING, status STRING")
+    d = _trips(spark, [(1, "Delivered on time", 20), (1, "Delivered on time", 30), (1, "Delivered delayed", 40),
+                       (1, "Out for Delivery", None)])
+    got = {r["agent_id"]: r for r in ops.delivery_metrics_by_agent(agents, d).collect()}
+    assert got[1]["avg_minutes"] == pytest.approx(30.0) and got[1]["on_time_rate"] == 0.5
+    assert (got[2]["delivery_count"], got[2]["avg_minutes"], got[2]["on_time_rate"]) == (0, 0.0, 0.0)
+
+
+def test_thresholds_from_even_count_and_default(spark):
+    from mealpath.operators import delivery as ops
+    d = _trips(spark, [(1, "Delivered on time", 20), (1, " delivered ON TIME ", 25), (1, "Delivered delayed", 50)])
+    r = ops.performance_thresholds(d).first()
+    assert (r["on_time"], r["slightly_delayed"]) == (22, 34)
+    r = ops.performance_thresholds(d.where("false")).first()
+    assert (r["on_time"], r["slightly_delayed"]) == (30, 45)
+
+
+def test_fleet_score_is_unweighted(spark):
+    from mealpath.operators import delivery as ops
+    agents = spark.createDataFrame([(1, "A", "available"), (2, "B", "available")], "agent_id BIGINT, name STRING, status STRING")
+    d = _trips(spark, [(1, "Delivered on time", 20)] * 3 + [(2, "Delivered delayed", 50)])
+    th = spark.createDataFrame([(30, 45)], "on_time INT, slightly_delayed INT")
+    r = ops.fleet_monthly_score(agents, d, th).first()
+    assert (r["avg_score"], r["deliveries"]) == (70.0, 4)
+
+
+def test_star_rating(spark):
+    from mealpath.operators import delivery as ops
+    agents = spark.createDataFrame([(1, "A", "available")], "agent_id BIGINT, name STRING, status STRING")
+    users = spark.createDataFrame([], "user_id BIGINT, created_at TIMESTAMP_NTZ")
+    d = _trips(spark, [(1, "Delivered on time", 20), (1, "Delivered on time", 25), (1, "Delivered delayed", 50)])
+    r = ops.agent_rating(agents, d, users, "2024-12-31 23:59:59").first()
+    assert (r["total_orders"], r["rating"], r["service_years"]) == (3, 4.3, 0)
