@@ -1,4 +1,5 @@
 import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -192,3 +193,35 @@ def test_export_round_trip(spark, root, tmp_path):
         counts = {r["table_name"]: r["row_count"]
                   for r in snapshot.export_snapshot_tables(spark, root, str(tmp_path / fmt), fmt).collect()}
         assert counts == again
+
+
+def test_dispatch_order_and_eligible_option(spark):
+    from mealpath.operators.dispatch import dispatch_fifo
+    orders = spark.createDataFrame([
+        (1, "Completed", "2024-01-02", "2024-01-02 09:00:00"), (2, "Completed", "2024-01-01", "2024-01-01 23:00:00"),
+        (3, "completed", "01/01/2024", "2024-01-01 08:00:00"), (4, "Pending", "2023-12-31", "2023-12-31 10:00:00"),
+        (5, "Completed", "2024-01-02", "2024-01-02T08:00:00")],
+        "order_id BIGINT, order_status STRING, order_date STRING, order_time STRING")
+    deliveries = spark.createDataFrame([(10 * o, o, None, "Unassigned", None, None) for o in range(1, 6)],
+                                       "delivery_id BIGINT, order_id BIGINT, agent_id BIGINT, status STRING, "
+                                       "pickup_time TIMESTAMP_NTZ, delivery_time TIMESTAMP_NTZ")
+    agents = spark.createDataFrame([(9, "Z", "available"), (7, "Y", " Available"), (8, "X", "off duty")],
+                                   "agent_id BIGINT, name STRING, status STRING")
+    got = [(r["pair_no"], r["order_id"], r["agent_id"]) for r in dispatch_fifo(deliveries, orders, agents).orderBy("pair_no").collect()]
+    # oldest first (unreadable date last); two available agents, so two orders wait
+    assert got == [(1, 2, 7), (2, 5, 9)]
+    got = [(r["order_id"], r["agent_id"]) for r in dispatch_fifo(deliveries, orders, agents, eligible=("pending",)).collect()]
+    assert got == [(4, 7)]
+
+
+def test_page_by_price_and_menu_by_price(spark):
+    from mealpath.operators.menu import sort_menu
+    from mealpath.operators.orders import page_orders
+    found = spark.createDataFrame([(i, Decimal(str(100 - i))) for i in range(1, 8)], "order_id BIGINT, total_price DECIMAL(18,2)")
+    rows = page_orders(found, page=2, per_page=3, by_price=True).orderBy("position").collect()
+    assert [(r["position"], r["order_id"]) for r in rows] == [(4, 4), (5, 3), (6, 2)]
+    assert rows[0]["total_count"] == 7 and rows[0]["has_more"] is True
+    menu = spark.createDataFrame([(1, "b", Decimal("5")), (2, "a", Decimal("9")), (3, "c", Decimal("5"))],
+                                 "item_id BIGINT, name STRING, price DECIMAL(18,2)")
+    pos = {r["item_id"]: r["position"] for r in sort_menu(menu, by="price", ascending=False).collect()}
+    assert pos == {2: 1, 1: 2, 3: 3}
