@@ -531,13 +531,14 @@ def discount_label(kind, amount) -> Column:
 def active_promotions(users: DataFrame, promotions: DataFrame, claims: DataFrame, day: str) -> DataFrame:
     """Per user, offers valid on ``day`` with an is_claimed flag.
 
-    The offers valid on one day are a small lookup set; they are broadcast
-    to the users, whose rows are never shuffled.
+    Every user meets every offer valid that day (the result is users x
+    offers by definition); Spark broadcasts the offers when their measured
+    size is under its threshold, so the users are not shuffled.
     """
     d = F.to_date(F.lit(day))
     valid = promotions.where((F.col("valid_from") <= d) & (F.col("valid_until") >= d))
     c = claims.select("user_id", "promotion_id", F.lit(True).alias("_c"))
-    return (users.select("user_id").crossJoin(F.broadcast(valid))
+    return (users.select("user_id").crossJoin(valid)
             .join(c, ["user_id", "promotion_id"], "left")
             .select("user_id", "promotion_id", "title", "promo_code",
                     discount_label("discount_type", "discount_amount").alias("discount"),
@@ -548,7 +549,7 @@ def claim_promotions(claims: DataFrame, promotions: DataFrame, requests: DataFra
     """Record claims: not_found, then already_claimed, then expired are rejected, in that order."""
     p = promotions.select("promotion_id", "valid_until", F.lit(True).alias("_p"))
     had = claims.select("user_id", "promotion_id", F.lit(True).alias("_had"))
-    r = requests.join(F.broadcast(p), "promotion_id", "left").join(had, ["user_id", "promotion_id"], "left")
+    r = requests.join(p, "promotion_id", "left").join(had, ["user_id", "promotion_id"], "left")
     first_valid = F.min(F.when(F.col("_p") & F.col("_had").isNull()
                                & (F.to_date("event_time") <= F.col("valid_until")), F.col("seq"))).over(
         Window.partitionBy("user_id", "promotion_id"))

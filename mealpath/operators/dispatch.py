@@ -48,14 +48,26 @@ def dispatch_fifo(deliveries: DataFrame, orders: DataFrame, agents: DataFrame,
         F.col("pair_no").cast("bigint"), "delivery_id", "order_id", "agent_id")
 
 
+# Pairs are broadcast to the deliveries only up to this many rows.
+MAX_BROADCAST_PAIRS = 1_000_000
+
+
 def apply_dispatch(deliveries: DataFrame, agents: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Deliveries with paired rows Assigned to their agent; paired agents on delivery."""
+    """Deliveries with paired rows Assigned to their agent; paired agents on delivery.
+
+    There are at most as many pairs as available agents. Their count is
+    checked: under MAX_BROADCAST_PAIRS they are broadcast so the deliveries
+    are not shuffled; beyond it the join is left to a shuffle.
+    """
+    small = pairs.limit(MAX_BROADCAST_PAIRS + 1).count() <= MAX_BROADCAST_PAIRS
     p = pairs.select("delivery_id", F.col("agent_id").alias("_a"))
-    d = deliveries.join(F.broadcast(p), "delivery_id", "left").select(
+    p = F.broadcast(p) if small else p
+    d = deliveries.join(p, "delivery_id", "left").select(
         "delivery_id", "order_id", F.coalesce("_a", "agent_id").alias("agent_id"),
         F.when(F.col("_a").isNotNull(), F.lit("Assigned")).otherwise(F.col("status")).alias("status"),
         "pickup_time", "delivery_time")
     busy = pairs.select("agent_id", F.lit(True).alias("_busy"))
-    a = agents.join(F.broadcast(busy), "agent_id", "left").withColumn(
+    busy = F.broadcast(busy) if small else busy
+    a = agents.join(busy, "agent_id", "left").withColumn(
         "status", F.when(F.col("_busy"), "on delivery").otherwise(F.col("status"))).select(*agents.columns)
     return d, a
