@@ -225,3 +225,29 @@ def test_page_by_price_and_menu_by_price(spark):
                                  "item_id BIGINT, name STRING, price DECIMAL(18,2)")
     pos = {r["item_id"]: r["position"] for r in sort_menu(menu, by="price", ascending=False).collect()}
     assert pos == {2: 1, 1: 2, 3: 3}
+
+
+def test_constraint_rules_on_crafted_rows(spark):
+    from mealpath.operators.quality import constraint_violations
+    orders = spark.createDataFrame([(1, 5, Decimal("1.00"), "Pending", "x"), (1, 5, Decimal("1.00"), "Pending", "x"),
+                                    (2, None, None, "Pending", "y")],
+                                   "order_id BIGINT, customer_id BIGINT, total_price DECIMAL(18,2), order_status STRING, "
+                                   "delivery_location STRING")
+    users = spark.createDataFrame([(5, "a@x.io"), (6, "a@x.io"), (7, "b@x.io")], "user_id BIGINT, email STRING")
+    lines = spark.createDataFrame([(10, 1, 1, Decimal("2.00")), (11, 3, 1, Decimal("2.00")), (12, None, 1, None)],
+                                  "order_item_id BIGINT, order_id BIGINT, quantity INT, price DECIMAL(18,2)")
+    got = {tuple(r) for r in constraint_violations(
+        {"food_orders": orders, "app_users": users, "order_lines": lines}).collect()}
+    assert got == {("food_orders", "unique", "order_id", "1"), ("food_orders", "not_null", "total_price", "2"),
+                   ("app_users", "unique", "email", "5"), ("app_users", "unique", "email", "6"),
+                   ("order_lines", "not_null", "price", "12"), ("order_lines", "reference", "order_id", "11")}
+
+
+def test_migrate_schema_job_on_older_export(spark, tmp_path):
+    old = spark.createDataFrame([(1, "a@x.io", "A", None), (2, "b@x.io", "B", False)],
+                                "user_id BIGINT, email STRING, full_name STRING, is_active BOOLEAN")
+    old.write.parquet(str(tmp_path / "app_users.parquet"))
+    got = snapshot.migrate_schema(spark, str(tmp_path)).orderBy("user_id").collect()
+    assert [(r["user_id"], r["is_active"], r["is_admin"], r["is_agent"], r["role_id"]) for r in got] == [
+        (1, True, False, False, None), (2, False, False, False, None)]
+    assert len(got[0]) == 12
