@@ -29,6 +29,9 @@ LEAST = 75
 #: Bands in each of the two collections, and minima in a band.
 SIDE, BAND = 12, 2
 
+#: Rounds in which unconnected documents meet a member of the component they may belong to.
+ROUNDS = 2
+
 FACTORS = mix(np.arange(1, 2 * SIDE * BAND + 1, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019)) | np.uint64(1)
 
 
@@ -129,6 +132,13 @@ def full_sets(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) ->
     return rows.mapInArrow(collect, f"id {docs.schema[id_col].dataType.simpleString()}, set binary")
 
 
+def unsettled(keys: DataFrame, links: DataFrame) -> DataFrame:
+    """The tables' keys whose documents lie in several components, with the least component and its least member there."""
+    labelled = keys.join(components(links), "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("label"))
+    mixed = labelled.groupBy("key").agg(F.min(F.struct("label", "id")).alias("low"), F.max("label").alias("high"))
+    return stage(labelled.join(mixed.filter("low.label < high"), "key"), "open-keys")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: ``n_shingles``, ``component_id`` and whether the row is ``kept``, as the least id of its component.
 
@@ -144,20 +154,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("times")).filter("times > 1")
     keys = stage(keys.join(hubs, "key").select("key", "id", "hub"), "shared-keys")
 
-    # First, each document meets the one that leads most of its tables. In a group of copies that settles nearly all.
+    # First, each document meets the one that leads most of its tables. In a group of copies that settles many.
     met = keys.filter("id > hub").groupBy("id", "hub").agg(F.count("*").alias("times"))
     best = met.groupBy("id").agg(F.max(F.struct("times", -F.col("hub"))).alias("best"))
-    pairs = stage(best.select(F.col("id").alias("a"), (-F.col("best.col2")).alias("b")), "candidates")
+    tried = stage(best.select(F.col("id").alias("a"), (-F.col("best.col2")).alias("b")), "candidates")
     sets = stage(full_sets(docs, keys.select("id").distinct(), id_col, text_col).dropDuplicates(["id"]), "shingle-sets")
-    links = stage(confirmed(pairs, sets), "links")
+    links = stage(confirmed(tried, sets), "links")
 
-    # Then, whatever still shares a table without being connected is compared in full.
-    labelled = keys.join(components(links), "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("label"))
-    mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("key")
-    open_keys = labelled.join(mixed, "key")
+    # Then, in each table, documents outside its least component meet one member of that component.
+    for _ in range(ROUNDS):
+        open_keys = unsettled(keys, links)
+        pairs = open_keys.filter("label > low.label").select(F.col("id").alias("a"), F.col("low.id").alias("b")).distinct()
+        pairs = stage(pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
+        links, tried = links.union(stage(confirmed(pairs, sets), "links")), tried.union(pairs)
+
+    # Last, whatever still shares a table without being connected is compared in full.
+    open_keys = unsettled(keys, links).select("key", "id", "label")
     rest = open_keys.toDF("key", "a", "label_a").join(open_keys.toDF("key", "b", "label_b"), "key") \
         .filter("a > b and label_a <> label_b").select("a", "b").distinct()
-    more = confirmed(stage(rest.join(pairs, ["a", "b"], "left_anti"), "candidates"), sets)
+    more = confirmed(stage(rest.join(tried, ["a", "b"], "left_anti"), "candidates"), sets)
     labels = components(links.union(more))
     return signed.join(classes, ["n", "x", "y"], "left").join(labels.withColumnRenamed("id", "first"), "first", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
