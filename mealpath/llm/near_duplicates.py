@@ -139,6 +139,33 @@ def unsettled(keys: DataFrame, links: DataFrame) -> DataFrame:
     return stage(labelled.join(mixed.filter("low.label < high"), "key"), "open-keys")
 
 
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """(id, label, n, left, shingle) for the rarest of each set's n shingles, a little over a quarter of them.
+
+    Two sets that overlap enough can't differ in all of these. As all sets are
+    in one order, from rare to frequent, two can share no more than what is
+    ``left`` from their first common shingle on. Passages that very many
+    documents share are frequent, and bring none of them together.
+    """
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, 500):
+                part = batch[i:i + 500]
+                found = [np.frombuffer(x.as_buffer(), np.int64) for x in part.column(1)]
+                owner = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
+                yield pa.RecordBatch.from_arrays([part.column(0).take(owner), part.column(2).take(owner), pa.array(np.concatenate(found))],
+                                                 ["id", "label", "shingle"])
+
+    kind = sets.schema["id"].dataType.simpleString()
+    single = sets.select("id", "set", "label").mapInArrow(unpack, f"id {kind}, label {kind}, shingle bigint")
+    times = single.groupBy("shingle").agg(F.count("*").alias("times"), F.min("label").alias("low"), F.max("label").alias("high"))
+    number = F.size("found") - F.ceil(F.size("found") * LEAST / 100).cast("int") + 1
+    ranked = single.join(times, "shingle").groupBy("id", "label") \
+        .agg(F.sort_array(F.collect_list(F.struct("times", "shingle", (F.col("low") < F.col("high")).alias("mixed")))).alias("found"))
+    return ranked.select("id", "label", F.size("found").alias("n"), F.posexplode(F.slice("found", F.lit(1), number)).alias("place", "one")) \
+        .filter("one.mixed").select("id", "label", "n", (F.col("n") - F.col("place")).alias("left"), "one.shingle")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: ``n_shingles``, ``component_id`` and whether the row is ``kept``, as the least id of its component.
 
@@ -168,10 +195,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         pairs = stage(pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
         links, tried = links.union(stage(confirmed(pairs, sets), "links")), tried.union(pairs)
 
-    # Last, whatever still shares a table without being connected is compared in full.
-    open_keys = unsettled(keys, links).select("key", "id", "label")
-    rest = open_keys.toDF("key", "a", "label_a").join(open_keys.toDF("key", "b", "label_b"), "key") \
-        .filter("a > b and label_a <> label_b").select("a", "b").distinct()
+    # Last, those that still share a table without being connected are compared wherever they share a rare shingle.
+    labelled = unsettled(keys, links).select("id", "label").distinct()
+    rare = stage(rare_shingles(sets.join(labelled, "id")), "rare-shingles")
+    one, other = (rare.toDF(*[f"{name}_{side}" for name in ("id", "label", "n", "left")], "shingle") for side in "ab")
+    enough = F.least("left_a", "left_b") * (100 + LEAST) >= (F.col("n_a") + F.col("n_b")) * LEAST
+    rest = one.join(other, "shingle").filter(enough & F.expr("id_a > id_b and label_a <> label_b")) \
+        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     more = confirmed(stage(rest.join(tried, ["a", "b"], "left_anti"), "candidates"), sets)
     labels = components(links.union(more))
     return signed.join(classes, ["n", "x", "y"], "left").join(labels.withColumnRenamed("id", "first"), "first", "left").select(
