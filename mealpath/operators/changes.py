@@ -150,24 +150,27 @@ def add_to_cart(cart: DataFrame, adds: DataFrame, menu_items: DataFrame) -> tupl
 
 
 def set_cart_quantity(cart: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per (customer, item) line: a positive quantity replaces, 0 deletes, a negative is rejected.
+    """Per (customer, item): a positive quantity replaces, 0 deletes, a negative or NULL one is rejected.
 
     Changes never insert: a change for a line that is absent, or already
-    deleted by an earlier change, is rejected.
+    deleted by an earlier change, is rejected. Where a customer has several
+    lines of an item, a changed quantity is that of all together: the first
+    line gets it, and the others go.
     """
     keys = ["customer_id", "item_id"]
     lines = cart.groupBy(*keys).agg(F.lit(True).alias("_exists"))
     ch = changes.join(lines, keys, "left")
-    valid = F.col("quantity") >= 0
+    valid = F.coalesce(F.col("quantity") >= 0, F.lit(False))
     w = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     deleted_before = F.coalesce(F.max(F.when(valid & (F.col("quantity") == 0), 1)).over(w), F.lit(0)) == 1
     outcome = ch.withColumn("reason", F.when(F.col("_exists").isNull(), "no_line")
-                            .when(~valid, "negative_quantity").when(deleted_before, "line_deleted")).withColumn(
+                            .when(F.col("quantity").isNull(), "no_quantity").when(~valid, "negative_quantity").when(deleted_before, "line_deleted")).withColumn(
         "accepted", F.col("reason").isNull()).drop("_exists")
     final = outcome.where("accepted").groupBy(*keys).agg(F.max_by("quantity", F.col("seq")).alias("_q"))
-    j = cart.join(final, keys, "left")
-    new_cart = (j.where(F.col("_q").isNull() | (F.col("_q") > 0))
-                .withColumn("quantity", F.coalesce(F.col("_q").cast("int"), F.col("quantity"))).drop("_q"))
+    first = cart.groupBy(*keys).agg(F.min("cart_id").alias("_first"))
+    j = cart.join(final.join(first, keys), keys, "left")
+    new_cart = (j.where(F.col("_q").isNull() | ((F.col("_q") > 0) & (F.col("cart_id") == F.col("_first"))))
+                .withColumn("quantity", F.coalesce(F.col("_q").cast("int"), F.col("quantity"))).drop("_q", "_first"))
     return new_cart, outcome
 
 
@@ -175,7 +178,7 @@ def checkout(cart: DataFrame, menu_items: DataFrame, users: DataFrame, ids: Data
              placed_at: str) -> dict[str, DataFrame]:
     """Turn each open cart into a Pending order, or reject it.
 
-    Checks in order: unavailable_items (an unknown or unavailable item),
+    Checks in order: unavailable_items (an unknown item, or one marked unavailable),
     bad_quantity (a quantity of 0 or less), no_address (no user row, or a
     NULL or blank delivery address). Accepted carts get an order at the
     customer bill total (2% and 10% taxes rounded separately, fee 5), their
@@ -183,10 +186,10 @@ def checkout(cart: DataFrame, menu_items: DataFrame, users: DataFrame, ids: Data
     removed. ``ids`` is a one-row frame of current maximum ids
     (max_order_id, max_order_item_id, max_delivery_id).
     """
-    m = menu_items.select("item_id", "available")
+    m = menu_items.select("item_id", "available", F.lit(True).alias("_known"))
     lines = cart.join(m, "item_id", "left")
     per = lines.groupBy("customer_id").agg(
-        F.count_if(F.col("available").isNull() | ~F.col("available")).alias("_unavail"),
+        F.count_if(F.col("_known").isNull() | F.coalesce(~F.col("available"), F.lit(False))).alias("_unavail"),
         F.count_if(F.col("quantity") <= 0).alias("_badq"),
         F.count(F.lit(1)).alias("line_count"),
         F.sum(F.col("quantity") * F.col("price")).alias("_sub"),
@@ -214,7 +217,7 @@ def checkout(cart: DataFrame, menu_items: DataFrame, users: DataFrame, ids: Data
     new_orders = accepted.select(
         F.col("new_order_id").alias("order_id"), "customer_id", F.col("total").cast("decimal(18,2)").alias("total_price"),
         F.lit("Pending").alias("order_status"), F.col("delivery_address").alias("delivery_location"),
-        F.to_date(ts).alias("order_date"), ts.alias("order_time"), F.lit(None).cast("bigint").alias("assigned_agent_id"))
+        F.date_format(ts, "yyyy-MM-dd").alias("order_date"), F.date_format(ts, "yyyy-MM-dd HH:mm:ss").alias("order_time"), F.lit(None).cast("bigint").alias("assigned_agent_id"))
     new_lines = (cart.join(accepted.select("customer_id", "new_order_id"), "customer_id", "inner")
                  .crossJoin(F.broadcast(ids.select("max_order_item_id")))
                  .select((F.col("max_order_item_id") + F.col("cart_id")).alias("order_item_id"),

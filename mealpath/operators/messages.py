@@ -27,6 +27,7 @@ def order_messages(events: DataFrame, orders: DataFrame, lines: DataFrame, menu_
         pairs += [F.lit(k), F.lit(v)]
     kind = F.try_element_at(F.create_map(*pairs), F.col("event"))
     ev = events.withColumn("kind", kind).where(F.col("kind").isNotNull())
+    lines = lines.join(ev.select("order_id"), "order_id", "left_semi")  # items are listed only for orders that get a message
     j = (ev.join(orders.select("order_id", "total_price"), "order_id", "inner")
          .join(item_summaries(lines, menu_items), "order_id", "left"))
     items = F.coalesce(F.col("items"), F.lit("no items"))

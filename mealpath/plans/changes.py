@@ -15,7 +15,7 @@ from mealpath.operators.messages import order_messages as build
 from mealpath.operators.dispatch import apply_dispatch
 from mealpath.operators.dispatch import dispatch_fifo as fifo
 from mealpath.session import run_dir
-from mealpath.sources.sinks import publish
+from mealpath.sources.sinks import matching_paths, publish
 from mealpath.sources.tables import table, table_by
 
 
@@ -90,8 +90,8 @@ def checkout_carts(spark: SparkSession, root: str, out: str | None = None, place
     return outcomes.select("customer_id", "outcome", "line_count", "subtotal", "total")
 
 
-CHECKOUT_CARTS_SQL = """WITH l AS (SELECT c.*, m.available FROM cart_entries c LEFT JOIN menu_items m USING (item_id)),
-p AS (SELECT customer_id, count_if(available IS NULL OR NOT available) AS ua, count_if(quantity <= 0) AS bq,
+CHECKOUT_CARTS_SQL = """WITH l AS (SELECT c.*, m.available, m.item_id IS NOT NULL AS known FROM cart_entries c LEFT JOIN menu_items m USING (item_id)),
+p AS (SELECT customer_id, count_if(NOT known OR available = false) AS ua, count_if(quantity <= 0) AS bq,
              count(*) AS n, sum(quantity * price) AS sub FROM l GROUP BY 1),
 j AS (SELECT p.*, u.delivery_address AS addr,
              CASE WHEN ua > 0 THEN 'unavailable_items' WHEN bq > 0 THEN 'bad_quantity'
@@ -159,10 +159,7 @@ ISSUES_COLUMNS = "delivery_id BIGINT, order_id BIGINT, issue_type STRING"
 def derive_delay_issues(spark: SparkSession, root: str, issues_path: str | None = None) -> DataFrame:
     """Raise a 'Delivery Delay' issue per delayed delivery, appending only ones not yet raised."""
     path = issues_path or f"{run_dir(spark, 'derive_delay_issues')}/issues"
-    try:
-        existing = spark.read.parquet(path)
-    except Exception:
-        existing = spark.createDataFrame([], ISSUES_COLUMNS)
+    existing = spark.read.parquet(path) if matching_paths(spark, path) else spark.createDataFrame([], ISSUES_COLUMNS)
     new = ops.derive_delay_issues(table(spark, root, "deliveries"), existing)
     # the new issues are staged in this run's own folder, so the append reads
     # a fixed set of rows and never the table it is appending to
@@ -180,8 +177,9 @@ FROM (SELECT DISTINCT * FROM deliveries) WHERE lower(trim(status)) = 'delivered
 
 
 def order_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Outbox text for each confirmation, dispatch, delivery and cancellation request."""
-    events = table(spark, root, "order_events", ["seq", "order_id", "event", "reason"])
+    """Outbox text for each confirmation, dispatch, delivery and cancellation that took effect."""
+    accepted = order_event_transitions(spark, root).where("accepted").select("seq")
+    events = table(spark, root, "order_events", ["seq", "order_id", "event", "reason"]).join(accepted, "seq", "left_semi")
     orders = table_by(spark, root, "food_orders", "order_id", ["order_id", "total_price"])
     lines = table_by(spark, root, "order_lines", "order_id", ["order_item_id", "order_id", "item_id", "quantity", "price"])
     return build(events, orders, lines, table(spark, root, "menu_items", ["item_id", "name"]))

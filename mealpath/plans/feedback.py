@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mealpath.operators import feedback as ops
 from mealpath.session import run_dir, shared_dir
+from mealpath.sources.sinks import matching_paths
 from mealpath.sources.tables import table, table_by
 
 
@@ -90,7 +91,7 @@ def feedback_anomaly_detection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_feedback(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Accept rated submissions of known orders; append them to a new feedback table."""
+    """Accept rated submissions of known orders and append them to the feedback table under ``out``."""
     orders = table_by(spark, root, "food_orders", "order_id", ["order_id", "customer_id"])
     feedback = _feedback(spark, root)
     outcome = ops.ingest_feedback(feedback, orders)
@@ -98,7 +99,10 @@ def ingest_feedback(spark: SparkSession, root: str, out: str | None = None) -> D
     outcome.write.mode("overwrite").parquet(f"{out}/outcomes")
     written = spark.read.parquet(f"{out}/outcomes")
     accepted = written.where(F.col("outcome") == "accepted").select(*feedback.columns)
-    accepted.write.mode("overwrite").parquet(f"{out}/feedback")
+    if matching_paths(spark, f"{out}/feedback/_SUCCESS"):  # what an earlier run has added stays, and isn't added twice
+        known = spark.read.schema(accepted.schema).parquet(f"{out}/feedback").select("feedback_id")
+        accepted = accepted.join(known, "feedback_id", "left_anti").select(*feedback.columns)
+    accepted.write.mode("append").parquet(f"{out}/feedback")
     written.where(F.col("outcome") != "accepted").write.mode("overwrite").parquet(f"{out}/rejected")
     return written.select("feedback_id", "outcome", "customer_id")
 

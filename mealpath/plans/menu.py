@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mealpath.operators import menu as ops
 from mealpath.session import run_dir
+from mealpath.sources.sinks import write_table
 from mealpath.sources.tables import table, table_by
 
 FILTER_CATEGORIES = [1, 2, 3, 4, 5, 6, 7]
@@ -51,7 +52,7 @@ def export_menu(spark: SparkSession, root: str, out: str | None = None) -> DataF
     """The full menu with formatted prices and category names, also written as CSV."""
     rows = ops.export_menu_rows(table(spark, root, "menu_items"), table(spark, root, "menu_categories"))
     out = out or run_dir(spark, "export_menu")
-    rows.write.mode("overwrite").option("header", True).csv(f"{out}/menu")
+    write_table(rows, f"{out}/menu", "csv")
     return rows
 
 

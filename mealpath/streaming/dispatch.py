@@ -44,7 +44,10 @@ def change_stream(deliveries: DataFrame, agents: DataFrame) -> DataFrame:
 
 
 def _upsert(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    latest = changes.distinct()
+    # Changes carry no order. Of an agent's versions in one batch a busy one counts, so that nobody is sent out twice.
+    free = status_key("status").isin("available", "unassigned").cast("int")
+    whole = F.struct(free.alias("free"), F.struct(*changes.columns).alias("row"))
+    latest = changes.groupBy(key).agg(F.min(whole).alias("one")).select("one.row.*")
     return current.join(latest.select(key), key, "left_anti").unionByName(latest)
 
 
@@ -54,16 +57,21 @@ def waiting(deliveries: DataFrame) -> DataFrame:
 
 
 def run_batch(spark: SparkSession, batch: DataFrame, batch_id: int, orders: DataFrame, state_root: str) -> None:
-    prev = published_version(spark, state_root)
-    if prev is not None and int(prev) >= batch_id:
-        prev = str(batch_id - 1) if batch_id > 0 else None
+    prev = published_version(spark, state_root, before=batch_id)
+    if prev is None and batch_id > 0:
+        raise RuntimeError(f"batch {batch_id} finds no earlier state under {state_root}")
     if prev is None:
         deliveries = spark.createDataFrame([], _schema("deliveries"))
         agents = spark.createDataFrame([], _schema("agents"))
     else:
         deliveries = spark.read.parquet(f"{state_root}/v={prev}/deliveries")
         agents = spark.read.parquet(f"{state_root}/v={prev}/agents")
-    backlog = waiting(_upsert(deliveries, batch.where(F.col("kind") == "delivery").select("d.*"), "delivery_id"))
+    changed = batch.where(F.col("kind") == "delivery").select("d.*")
+    if batch_id:  # a delivery that has been paired may be sent again as it was before
+        paired = spark.read.parquet(f"{state_root}/pairs").where(F.col("batch_id") < batch_id).select("delivery_id")
+        changed = changed.join(paired, "delivery_id", "left_anti").select(*deliveries.columns)
+    backlog = waiting(_upsert(deliveries, changed, "delivery_id"))
+    orders = orders() if callable(orders) else orders
     agents = _upsert(agents, batch.where(F.col("kind") == "agent").select("a.*"), "agent_id")
     pairs = dispatch_fifo(backlog, orders, agents).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     pairs.write.mode("overwrite").parquet(f"{state_root}/pairs/batch={batch_id}")
@@ -86,7 +94,10 @@ def stream_dispatch(spark: SparkSession, root: str, state_root: str | None = Non
     """Dispatch over the deliveries and agents tables read as change streams; returns all pairs made."""
     state_root = state_root or run_dir(spark, "stream_dispatch")
     changes = change_stream(stream_table(spark, root, "deliveries"), stream_table(spark, root, "agents"))
-    orders = table(spark, root, "food_orders", ["order_id", "order_status", "order_date", "order_time"])
+
+    def orders() -> DataFrame:  # listed anew for each batch, so that late orders count
+        return table(spark, root, "food_orders", ["order_id", "order_status", "order_date", "order_time"])
+
     q = start_dispatch(spark, changes, orders, state_root, available_now=True)
     q.awaitTermination()
     return spark.read.parquet(f"{state_root}/pairs").drop("batch")

@@ -51,7 +51,10 @@ def test_set_cart_quantity_equals_sequential(spark, seed):
         k = (cust, item)
         if k in deleted:
             continue
-        want[cid] = qty[k] if qty[k] is not None else q
+        if qty[k] is None:
+            want[cid] = q
+        elif cid == min(lines[k]):  # one line holds the new quantity
+            want[cid] = qty[k]
     assert got == want
 
 
