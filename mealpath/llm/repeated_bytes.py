@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealpath.llm.suffix_blocks import repeated_starts
+from mealpath.llm.staging import stage
 from mealpath.llm.super_kmers import by_text, covered, shared_runs
 from mealpath.llm.texts import BYTE_CODES, Block, blocks
 
@@ -97,7 +98,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = shared_runs(texts.filter("id is not null"), byte_symbols, WINDOW, GRAM, apart=True)
-    contents = found.groupBy("key", "content").agg(F.count("*").alias("times"), F.min(F.struct("id", "at")).alias("first"))
+    contents = stage(found.groupBy("key", "content").agg(F.count("*").alias("times"), F.min(F.struct("id", "at")).alias("first")), "contents")
     unequal = contents.groupBy("key").agg(F.count("*").alias("contents")).filter("contents > 1").select("key")
     known = found.join(contents, ["key", "content"])
     unsure = known.filter("id = first.id and at = first.at").join(unequal, "key") \

@@ -67,7 +67,8 @@ def shared_runs(docs: DataFrame, symbols: Symbols, window: int, gram: int, apart
                      pa.array((starts - bounds[owner]).astype(np.int32)), pa.array(count.astype(np.int32))], ["key", "content", "id", "at", "n"])
 
     found = stage(docs.mapInArrow(cut, f"key bigint, content bigint, id {docs.schema['id'].dataType.simpleString()}, at int, n int"), "runs")
-    common = found.groupBy("key").agg(F.count("*").alias("times")).filter("times > 1").select("key")
+    # Aggregates are staged before they are joined: only then can Spark split a minimiser with very many runs over tasks.
+    common = stage(found.groupBy("key").agg(F.count("*").alias("times")).filter("times > 1").select("key"), "minimisers")
     return stage(found.join(common, "key"), "shared-runs")
 
 
