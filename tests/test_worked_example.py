@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from mealpath.operators import changes, menu, sales
 
-# Item prices of the example menu.
-ITEMS = [(1, "Burger", "5.99"), (2, "Pizza", "7.99"), (3, "Pasta", "6.99"), (4, "Salad", "4.99"), (5, "Taco", "3.99")]
+# Item prices of the example menu, all made up for the test.
+ITEMS = [(1, "Dosa", "4.24"), (2, "Thali", "9.00"), (3, "Idli", "3.40"), (4, "Lassi", "2.15"), (5, "Biryani", "11.25")]
 # Orders: id, date, stored total (not the line sum), all Completed; customer id equals order id.
-ORDERS = [(1, "2023-01-15", "29.95"), (2, "2023-02-20", "19.98"), (3, "2023-03-25", "23.97"),
-          (4, "2023-04-30", "17.97"), (5, "2023-05-10", "11.97")]
+ORDERS = [(1, "2024-02-03", "31.40"), (2, "2024-03-09", "14.10"), (3, "2024-05-21", "18.30"),
+          (4, "2024-06-11", "12.60"), (5, "2024-09-27", "16.10")]
 # Lines: order id, item id, quantity.
-LINES = [(1, 1, 3), (1, 2, 1), (2, 3, 2), (2, 4, 1), (3, 5, 3), (3, 1, 1), (4, 2, 2), (4, 3, 1), (5, 4, 3), (5, 5, 1)]
+LINES = [(1, 1, 4), (1, 2, 1), (2, 3, 2), (2, 5, 1), (3, 4, 4), (3, 1, 1), (4, 2, 1), (4, 3, 1), (5, 5, 1), (5, 4, 2)]
 
 
 @pytest.fixture(scope="module")
@@ -33,8 +33,8 @@ def example(spark):
 def test_line_sums_differ_from_stored_totals(example):
     orders, lines, _ = example
     got = {r["order_id"]: (r["old_total"], r["total_price"]) for r in changes.recompute_order_totals(orders, lines).collect()}
-    assert got[1] == (Decimal("29.95"), Decimal("25.96"))
-    assert [got[o][1] for o in (2, 3, 4, 5)] == [Decimal("18.97"), Decimal("17.96"), Decimal("22.97"), Decimal("18.96")]
+    assert got[1] == (Decimal("31.40"), Decimal("25.96"))
+    assert [got[o][1] for o in (2, 3, 4, 5)] == [Decimal("18.05"), Decimal("12.84"), Decimal("12.40"), Decimal("15.55")]
 
 
 def test_customer_and_staff_bills(example):
@@ -44,37 +44,37 @@ def test_customer_and_staff_bills(example):
     assert {r["order_id"]: r["total"] for r in menu.admin_bill(lines).collect()}[1] == Decimal("128.56")
 
 
-def test_staff_bill_reproduces_stored_totals(spark):
-    lines = spark.createDataFrame([(1, 1, 1, 1, Decimal("500")), (2, 2, 1, 1, Decimal("260")), (3, 3, 1, 1, Decimal("210"))],
+def test_staff_bill_rounds_once(spark):
+    lines = spark.createDataFrame([(1, 1, 1, 2, Decimal("160")), (2, 2, 1, 1, Decimal("145")), (3, 3, 1, 1, Decimal("78.25"))],
                                   "order_item_id BIGINT, order_id BIGINT, item_id BIGINT, quantity INT, price DECIMAL(18,2)")
     got = {r["order_id"]: r["total"] for r in menu.admin_bill(lines).collect()}
-    assert got == {1: Decimal("650.00"), 2: Decimal("386.00"), 3: Decimal("331.00")}
+    assert got == {1: Decimal("452.00"), 2: Decimal("259.50"), 3: Decimal("186.08")}
 
 
-def test_only_january_is_a_peak(example):
+def test_only_february_is_a_peak(example):
     orders, _, _ = example
     peaks = {r["period"]: r["is_peak"] for r in sales.monthly_sales_with_peaks(orders).collect()}
-    assert peaks == {"2023-01": True, "2023-02": False, "2023-03": False, "2023-04": False, "2023-05": False}
+    assert peaks == {"2024-02": True, "2024-03": False, "2024-05": False, "2024-06": False, "2024-09": False}
 
 
 def test_gains_and_losses(example):
     orders, _, _ = example
     got = {r["month"]: (r["gain"], r["loss"]) for r in sales.revenue_gain_loss(orders).collect()}
-    want = {1: (9.182, 0), 2: (0, 0.788), 3: (3.202, 0), 4: (0, 2.798), 5: (0, 8.798)}
+    want = {2: (12.9, 0), 3: (0, 4.4), 5: (0, 0.2), 6: (0, 5.9), 9: (0, 2.4)}
     for m, (g, l) in want.items():
         assert got[m][0] == pytest.approx(g, abs=1e-9) and got[m][1] == pytest.approx(l, abs=1e-9)
 
 
-def test_january_best_seller_and_shares(example):
+def test_february_best_seller_and_shares(example):
     orders, lines, menu_items = example
     sold = sales.sold_lines(lines, orders)
-    jan = sales.item_sales(sold, menu_items, 1, 2023)
-    assert [(r["name"], r["quantity"]) for r in jan.collect()] == [("Burger", 3), ("Pizza", 1)]
-    assert sales.best_seller(jan).first()["name"] == "Burger"
-    shares = {r["name"]: r["share"] for r in sales.share_of_total(jan, "quantity").collect()}
-    assert shares == {"Burger": 75.0, "Pizza": 25.0}
+    february = sales.item_sales(sold, menu_items, 2, 2024)
+    assert [(r["name"], r["quantity"]) for r in february.collect()] == [("Dosa", 4), ("Thali", 1)]
+    assert sales.best_seller(february).first()["name"] == "Dosa"
+    shares = {r["name"]: r["share"] for r in sales.share_of_total(february, "quantity").collect()}
+    assert shares == {"Dosa": 80.0, "Thali": 20.0}
     report = {(r["month"], r["name"]): r["is_best"] for r in sales.best_seller_report(sold, menu_items).collect()}
-    assert report[(1, "Burger")] and not report[(1, "Pizza")]
+    assert report[(2, "Dosa")] and not report[(2, "Thali")]
 
 
 def test_average_order_value_counts_missing_totals(spark):
