@@ -138,8 +138,10 @@ def agent_rating(agents: DataFrame, deliveries: DataFrame, users: DataFrame, as_
 
 
 def _day_counts(deliveries: DataFrame, day: str, time_col: str) -> DataFrame:
-    d = F.to_date(F.lit(day))
-    return deliveries.where(F.to_date(time_col) == d)
+    # a range on the stored column, so that the scan can skip other days
+    first = F.to_date(F.lit(day))
+    return deliveries.where((F.col(time_col) >= first.cast("timestamp_ntz"))
+                            & (F.col(time_col) < F.date_add(first, 1).cast("timestamp_ntz")))
 
 
 def agent_profile(agents: DataFrame, users: DataFrame, deliveries: DataFrame, day: str,
@@ -370,7 +372,8 @@ def order_details(orders: DataFrame, users: DataFrame, deliveries: DataFrame,
     u = users.select(F.col("user_id").alias("customer_id"), "full_name", "email")
     d = last_delivery(deliveries.select("delivery_id", "order_id", "agent_id", "status"))
     a = agents.select("agent_id", F.col("name").alias("agent_name"))
-    j = (orders.join(u, "customer_id", "inner").join(d, "order_id", "left")
+    # deliveries first: orders and deliveries are both clustered on order_id
+    j = (orders.join(d, "order_id", "left").join(u, "customer_id", "inner")
          .join(a, "agent_id", "left"))
     return j.select("order_id", "full_name", "email", "order_status", "total_price", "delivery_location",
                     F.col("status").alias("delivery_status"), "agent_id", "agent_name")

@@ -88,7 +88,12 @@ def revenue_gain_loss(orders: DataFrame) -> DataFrame:
 
 
 def monthly_revenue(orders: DataFrame, year: int) -> DataFrame:
-    """Monthly totals of one year, filtered with a half-open date range."""
+    """Monthly totals of one year, filtered with a half-open date range.
+
+    ISO text sorts by date, so the same range on the stored text reaches the scan.
+    """
+    text = F.col("order_date")
+    orders = orders.where((text >= f"{year:04d}-01-01") & (text < f"{year + 1:04d}-01-01"))
     d = dated_orders(orders).where((F.col("day") >= F.make_date(F.lit(year), F.lit(1), F.lit(1)))
                                    & (F.col("day") < F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))))
     return (d.groupBy(F.month("day").alias("month"))
@@ -191,7 +196,8 @@ def _quantity_by_name(sold: DataFrame, menu_items: DataFrame, keys: list[str]) -
     return named.groupBy(*keys, "name").agg(F.sum("quantity").cast("bigint").alias("quantity"))
 
 
-def _flag_best(df: DataFrame, keys: list[str]) -> DataFrame:
+def flag_best(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Flag the item with the largest quantity per group of aggregated rows; ties go to the smaller name."""
     w = Window.partitionBy(*keys).orderBy(F.col("quantity").desc(), F.col("name").asc())
     return df.withColumn("is_best", F.row_number().over(w) == 1)
 
@@ -202,13 +208,13 @@ def best_seller_report(sold: DataFrame, menu_items: DataFrame) -> DataFrame:
     q = _quantity_by_name(sold, menu_items, keys)
     month_total = F.sum("quantity").over(Window.partitionBy(*keys))
     q = q.withColumn("share", F.try_divide(F.col("quantity") * F.lit(100.0), month_total))
-    return _flag_best(q, keys).select("year", "month", "name", "quantity", "share", "is_best")
+    return flag_best(q, keys).select("year", "month", "name", "quantity", "share", "is_best")
 
 
 def best_sellers_by_calendar_month(sold: DataFrame, menu_items: DataFrame) -> DataFrame:
     """Quantity per name in each calendar month, years pooled, with the month's best seller."""
     q = _quantity_by_name(sold.drop("year"), menu_items, ["month"])
-    return _flag_best(q, ["month"]).select("month", "name", "quantity", "is_best")
+    return flag_best(q, ["month"]).select("month", "name", "quantity", "is_best")
 
 
 def item_sales(sold: DataFrame, menu_items: DataFrame, month: int, year: int | None = None) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mealpath.operators import sales as ops
 from mealpath.plans.sql import LINES_CTE, ORDERS_CTE
@@ -241,14 +240,8 @@ def item_sales(spark: SparkSession, root: str, month: int = REPORT_MONTH, year:
     """Quantity per item name in one calendar month (pooled over years unless ``year`` is given),
     with its share of the month and the best seller flagged."""
     menu = table(spark, root, "menu_items", ["item_id", "name"])
-    return _flag_item_sales(ops.item_sales(_sold(spark, root), menu, month, year))
-
-
-def _flag_item_sales(q: DataFrame) -> DataFrame:
-    # the best seller is a one-row aggregate, so broadcasting it is bounded
-    best = ops.best_seller(q).select(F.col("name").alias("_best"))
-    return (ops.share_of_total(q, "quantity").crossJoin(F.broadcast(best))
-            .withColumn("is_best", F.col("name") == F.col("_best")).drop("_best"))
+    # the windows see one row per item name
+    return ops.flag_best(ops.share_of_total(ops.item_sales(_sold(spark, root), menu, month, year), "quantity"), [])
 
 
 ITEM_SALES_SQL = f"""WITH {_SOLD_CTE},

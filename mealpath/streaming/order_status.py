@@ -61,7 +61,7 @@ def apply_requests(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     frames = list(batches)
     pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
     order = pdf["seq"].to_numpy().argsort(kind="stable")
-    if state.exists:
+    if state.exists and state.get[0]:  # an order unknown so far may have arrived since
         known, status, has_d, agent, pickup = state.get
         s = {"known": known, "order_status": status, "has_delivery": has_d, "agent_id": agent, "pickup_time": pickup}
     else:

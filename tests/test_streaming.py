@@ -1,3 +1,4 @@
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,3 +120,25 @@ def test_dispatch_batches_carry_backlog_forward(spark):
     got = sorted((r["batch_id"], r["delivery_id"], r["agent_id"]) for r in pairs)
     assert got == [(0, 10, 7), (1, 20, 7), (1, 30, 8)]
     assert read_published(spark, state, "deliveries").count() == 0
+
+
+class HeldState:
+    """The part of a group's state that the status function uses."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_order_that_arrives_after_its_first_request_becomes_known():
+    def request(seq, known):
+        return pd.DataFrame({"seq": [seq], "event": ["preparing"], "reason": [None], "event_time": [pd.Timestamp("2024-05-01 12:00")],
+                             "_known": [known], "_start_status": ["Pending" if known else None], "_has_d": [None],
+                             "_agent_id": [None], "_pickup_time": [None]})
+
+    state = HeldState()
+    rows = [next(order_status.apply_requests((7,), iter([request(seq, known)]), state)).iloc[0]
+            for seq, known in ((1, None), (2, True), (3, None))]
+    assert [bool(r["accepted"]) for r in rows] == [False, True, True]
+    assert [r["order_status"] for r in rows] == [None, "Preparing", "Preparing"]
