@@ -132,9 +132,9 @@ def full_sets(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) ->
     return rows.mapInArrow(collect, f"id {docs.schema[id_col].dataType.simpleString()}, set binary")
 
 
-def unsettled(keys: DataFrame, links: DataFrame) -> DataFrame:
+def unsettled(keys: DataFrame, labels: DataFrame) -> DataFrame:
     """The tables' keys whose documents lie in several components, with the least component and its least member there."""
-    labelled = keys.join(components(links), "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("label"))
+    labelled = keys.join(labels, "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("label"))
     mixed = labelled.groupBy("key").agg(F.min(F.struct("label", "id")).alias("low"), F.max("label").alias("high"))
     return stage(labelled.join(mixed.filter("low.label < high"), "key"), "open-keys")
 
@@ -186,24 +186,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     best = met.groupBy("id").agg(F.max(F.struct("times", -F.col("hub"))).alias("best"))
     tried = stage(best.select(F.col("id").alias("a"), (-F.col("best.col2")).alias("b")), "candidates")
     sets = stage(full_sets(docs, keys.select("id").distinct(), id_col, text_col).dropDuplicates(["id"]), "shingle-sets")
-    links = stage(confirmed(tried, sets), "links")
+    labels = components(confirmed(tried, sets))
 
     # Then, in each table, documents outside its least component meet one member of that component.
     for _ in range(ROUNDS):
-        open_keys = unsettled(keys, links)
+        open_keys = unsettled(keys, labels)
         pairs = open_keys.filter("label > low.label").select(F.col("id").alias("a"), F.col("low.id").alias("b")).distinct()
         pairs = stage(pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
-        links, tried = links.union(stage(confirmed(pairs, sets), "links")), tried.union(pairs)
+        labels, tried = components(confirmed(pairs, sets).union(labels)), tried.union(pairs)
 
     # Last, those that still share a table without being connected are compared wherever they share a rare shingle.
-    labelled = unsettled(keys, links).select("id", "label").distinct()
+    labelled = unsettled(keys, labels).select("id", "label").distinct()
     rare = stage(rare_shingles(sets.join(labelled, "id")), "rare-shingles")
     one, other = (rare.toDF(*[f"{name}_{side}" for name in ("id", "label", "n", "left")], "shingle") for side in "ab")
     enough = F.least("left_a", "left_b") * (100 + LEAST) >= (F.col("n_a") + F.col("n_b")) * LEAST
     rest = one.join(other, "shingle").filter(enough & F.expr("id_a > id_b and label_a <> label_b")) \
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
     more = confirmed(stage(rest.join(tried, ["a", "b"], "left_anti"), "candidates"), sets)
-    labels = components(links.union(more))
+    labels = components(more.union(labels))
     return signed.join(classes, ["n", "x", "y"], "left").join(labels.withColumnRenamed("id", "first"), "first", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.coalesce("component_id", "first", "id").alias("component_id")) \
