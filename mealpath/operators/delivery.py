@@ -329,6 +329,9 @@ def delay_series_json(deliveries: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------- order contacts ----
 
+NO_NOTE = "No note found"
+
+
 def last_delivery(deliveries: DataFrame) -> DataFrame:
     """Each order's delivery row with the largest delivery_id (partial aggregation, no sort)."""
     cols = [c for c in deliveries.columns if c != "order_id"]
@@ -367,13 +370,21 @@ def unassigned_orders(deliveries: DataFrame, orders: DataFrame, users: DataFrame
 
 
 def order_details(orders: DataFrame, users: DataFrame, deliveries: DataFrame,
-                  agents: DataFrame) -> DataFrame:
-    """Each order of a known customer with its latest delivery and agent, where present."""
+                  agents: DataFrame, notes: DataFrame | None = None) -> DataFrame:
+    """Each order of a known customer with its latest delivery and agent, where present.
+
+    With ``notes``, ``order_note`` is the text of the order's first note, or
+    says that there is none. Later notes don't stand in for an empty first one.
+    """
     u = users.select(F.col("user_id").alias("customer_id"), "full_name", "email")
     d = last_delivery(deliveries.select("delivery_id", "order_id", "agent_id", "status"))
     a = agents.select("agent_id", F.col("name").alias("agent_name"))
     # deliveries first: orders and deliveries are both clustered on order_id
-    j = (orders.join(d, "order_id", "left").join(u, "customer_id", "inner")
-         .join(a, "agent_id", "left"))
+    j = orders.join(d, "order_id", "left")
+    note = []
+    if notes is not None:
+        j = j.join(notes.groupBy("order_id").agg(F.min_by("description", "note_id").alias("_note")), "order_id", "left")
+        note = [F.coalesce("_note", F.lit(NO_NOTE)).alias("order_note")]
+    j = j.join(u, "customer_id", "inner").join(a, "agent_id", "left")
     return j.select("order_id", "full_name", "email", "order_status", "total_price", "delivery_location",
-                    F.col("status").alias("delivery_status"), "agent_id", "agent_name")
+                    F.col("status").alias("delivery_status"), "agent_id", "agent_name", *note)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mealpath.operators import delivery as ops
 from mealpath.plans.sql import BAND_SQL, DELIVERIES_CTE, LAST_DELIVERY_CTE
-from mealpath.sources.tables import table, table_by
+from mealpath.sources.tables import scan_table, table, table_by
 
 AS_OF = "2024-12-31 23:59:59"
 TODAY = "2024-12-31"
@@ -309,13 +309,16 @@ FROM (SELECT DISTINCT * FROM deliveries) d JOIN (SELECT DISTINCT * FROM food_ord
 JOIN app_users u ON u.user_id = o.customer_id WHERE lower(trim(d.status)) = 'unassigned'"""
 
 
-def order_details(spark: SparkSession, root: str) -> DataFrame:
-    """Each order with its customer and, where present, delivery and agent."""
+def _order_parts(spark: SparkSession, root: str) -> list[DataFrame]:
     o = table_by(spark, root, "food_orders", "order_id",
                  ["order_id", "customer_id", "order_status", "total_price", "delivery_location"])
     d = table_by(spark, root, "deliveries", "order_id", ["delivery_id", "order_id", "agent_id", "status"])
-    return ops.order_details(o, _users(spark, root, ["user_id", "full_name", "email"]), d,
-                             _agents(spark, root))
+    return [o, _users(spark, root, ["user_id", "full_name", "email"]), d, _agents(spark, root)]
+
+
+def order_details(spark: SparkSession, root: str) -> DataFrame:
+    """Each order with its customer and, where present, delivery and agent."""
+    return ops.order_details(*_order_parts(spark, root))
 
 
 ORDER_DETAILS_SQL = f"""WITH {LAST_DELIVERY_CTE}
@@ -323,3 +326,14 @@ SELECT o.order_id, u.full_name, u.email, o.order_status, o.total_price, o.delive
        ld.status AS delivery_status, ld.agent_id, a.name AS agent_name
 FROM (SELECT DISTINCT * FROM food_orders) o JOIN app_users u ON u.user_id = o.customer_id
 LEFT JOIN ld USING (order_id) LEFT JOIN agents a ON a.agent_id = ld.agent_id"""
+
+
+def order_notes_details(spark: SparkSession, root: str) -> DataFrame:
+    """The same orders with the first note left with each."""
+    return ops.order_details(*_order_parts(spark, root), notes=scan_table(spark, root, "order_notes"))
+
+
+ORDER_NOTES_DETAILS_SQL = f"""SELECT d.*, coalesce(n.description, 'No note found') AS order_note
+FROM ({ORDER_DETAILS_SQL}) d LEFT JOIN (
+  SELECT DISTINCT order_id, description FROM order_notes
+  WHERE note_id IN (SELECT min(note_id) FROM order_notes GROUP BY order_id)) n USING (order_id)"""

@@ -22,6 +22,7 @@ RAW_SCHEMAS = {
     "cart_entries": (
         "cart_id BIGINT, customer_id BIGINT, item_id BIGINT, quantity INT, price DECIMAL(18,2)"
     ),
+    "order_notes": "note_id BIGINT, order_id BIGINT, user_id BIGINT, description STRING",
     "feedback": (
         "feedback_id BIGINT, order_id BIGINT, customer_id BIGINT, rating INT, comment STRING"
     ),

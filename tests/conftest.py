@@ -7,7 +7,7 @@ import pytest
 from mealpath.session import build_session
 
 TABLES = ["food_orders", "order_lines", "deliveries", "order_events", "cart_entries", "feedback",
-          "app_users", "agents", "menu_items", "menu_categories", "diet_preferences", "item_diets"]
+          "app_users", "agents", "menu_items", "menu_categories", "diet_preferences", "item_diets", "order_notes"]
 
 
 def data_root(scale: str = "sf0.01") -> str:

@@ -26,6 +26,7 @@ CASES = [
     ("order_agent_contacts", delivery.order_agent_contacts, delivery.ORDER_AGENT_CONTACTS_SQL),
     ("unassigned_orders", delivery.unassigned_orders, delivery.UNASSIGNED_ORDERS_SQL),
     ("order_details", delivery.order_details, delivery.ORDER_DETAILS_SQL),
+    ("order_notes_details", delivery.order_notes_details, delivery.ORDER_NOTES_DETAILS_SQL),
 ]
 
 
