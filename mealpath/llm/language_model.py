@@ -1,33 +1,38 @@
 """Scores texts by a language model that is learned from the corpus.
 
 Exact word counts are a table, which grows with the vocabulary and is joined.
-Two things are sent to every task, and both are bounded by what they are:
-words that make up one in ``WORD_SHARE`` tokens or more, of which there can't
-be more than ``WORD_SHARE``, and likewise pairs of words. The pairs' counts
-lie in a Bloom filter by their logarithm: a pair is added once for each level
-up to its own, and probes level by level until one is absent give it back.
+Words that make up one in ``WORD_SHARE`` tokens or more, of which there can't
+be more than ``WORD_SHARE``, are sent to every task besides.
+
+The counts of all pairs of words lie in Bloom filters by their logarithm: a
+pair is added once for each level up to its own, and probes level by level
+until one is absent give it back. Pairs are dealt over as many filters as the
+corpus needs, by their hash, and a task opens one filter at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealpath.llm.staging import stage
 from mealpath.llm.texts import BASE, Block, blocks, hash_words, mix, words
 
-#: A word is frequent, and a pair is kept, from one in so many tokens on.
+#: A word is frequent from one in so many tokens on.
 WORD_SHARE = 1_000_000
-PAIR_SHARE = 1_000_000
 
-#: Words that pairs begin and end with are at least one in so many tokens.
-CONTEXT_SHARE = 10_000
+#: Training tokens for each filter of pairs, which bounds the memory to build and to open one.
+FILTER_TOKENS = 1 << 21
+
+#: Blocks of text whose pairs are looked up together.
+BLOCKS = 8
 
 #: The weight of pairs against single words.
 PAIR_WEIGHT = 0.6
@@ -49,6 +54,13 @@ class CountFilter:
             for place in self.places(keys[level >= n], n):
                 np.bitwise_or.at(self.marks, place >> 3, (1 << (place & 7)).astype(np.uint8))
 
+    @classmethod
+    def of(cls, size: int, marks: bytes) -> CountFilter:
+        """A filter of whole counts from its stored marks."""
+        out = cls(np.empty(0, np.uint64), np.empty(0, np.int64), 1)
+        out.size, out.marks = np.uint64(size), np.frombuffer(marks, np.uint8)
+        return out
+
     def level(self, counts: np.ndarray) -> np.ndarray:
         return np.floor(np.log(np.maximum(counts / self.least, 1)) / np.log(self.step) + 1e-9).astype(np.int64)
 
@@ -108,20 +120,69 @@ def count_keys(docs: DataFrame, text_col: str, keys_of) -> DataFrame:
 
 @dataclass
 class Model:
-    """What every task gets: sizes of the training text, frequent words and their counts, pairs."""
+    """What every task gets: sizes of the training text, frequent words and their counts."""
 
     total: int
     distinct: int
     words: np.ndarray
     counts: np.ndarray
-    contexts: np.ndarray
-    context_counts: np.ndarray
-    pairs: CountFilter
 
     def single(self, counts: np.ndarray) -> np.ndarray:
         """A word's probability, with one added to every count and to that of words never seen."""
         return (counts + 1) / (self.total + self.distinct + 1)
 
+    def mixed(self, before: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """A word's probability after another, from the counts of both and of the pair. After a word never seen, it is that of the word alone."""
+        after = PAIR_WEIGHT * np.minimum(pairs / np.maximum(before, 1), 1)
+        return np.where(before > 0, (1 - PAIR_WEIGHT) * self.single(counts) + after, self.single(counts))
+
+
+def by_filter(keys: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts the keys of each of ``n`` filters together, and where each filter's begin and end."""
+    part = (keys % np.uint64(n)).astype(np.int32)
+    return np.argsort(part, kind="stable"), np.concatenate(([0], np.cumsum(np.bincount(part, minlength=n))))
+
+
+def pair_filters(docs: DataFrame, text_col: str, total: int) -> list[Broadcast]:
+    """The counts of all pairs of the texts, in filters by the pairs' hash."""
+    n = max(1, -(-total // FILTER_TOKENS))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [pair_keys(tokens(block)[0]) for block in blocks(batch.column(0))]
+            if found:
+                keys, counts = np.unique(np.concatenate(found), return_counts=True)
+                order, bounds = by_filter(keys, n)
+                keys, counts = keys[order], counts[order].astype(np.int32)
+                cuts = list(zip(bounds[:-1].tolist(), bounds[1:].tolist()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(n)), pa.array([keys[a:b].tobytes() for a, b in cuts], pa.binary()),
+                     pa.array([counts[a:b].tobytes() for a, b in cuts], pa.binary())], ["part", "keys", "counts"])
+
+    def fill(rows: pa.Table) -> pa.Table:
+        keys, counts = merged_counts([(np.frombuffer(k.as_buffer(), np.uint64), np.frombuffer(c.as_buffer(), np.int32))
+                                      for k, c in zip(rows["keys"], rows["counts"])])
+        made = CountFilter(keys, counts, 1)
+        return pa.table({"part": rows["part"][:1], "size": pa.array([int(made.size)]), "marks": pa.array([made.marks.tobytes()], pa.binary())})
+
+    counted = docs.select(text_col).mapInArrow(count, "part bigint, keys binary, counts binary")
+    made = stage(counted.groupBy("part").applyInArrow(fill, "part bigint, size bigint, marks binary"), "pair-filters")
+    context = docs.sparkSession.sparkContext
+    filters = {row.part: context.broadcast(CountFilter.of(row.size, row.marks)) for row in made.toLocalIterator()}
+    return [filters[part] for part in sorted(filters)]
+
+
+def count_pairs(filters: list[Broadcast], keys: np.ndarray) -> np.ndarray:
+    """The count of each pair. Filters are opened one after another, and none is kept."""
+    order, bounds = by_filter(keys, len(filters))
+    out = np.zeros(len(keys), np.float32)
+    for shared, a, b in zip(filters, bounds[:-1], bounds[1:]):
+        if a < b:
+            out[order[a:b]] = shared.value.count(keys[order[a:b]])
+            if shared._path:  # it can be opened again; else the worker would hold every filter that it has opened
+                del shared._value
+    return out
+
 
 def frequent(counted: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
     """The keys counted at least so often, sorted. As their counts sum to no more than all tokens, they are few."""
@@ -131,84 +192,101 @@ def frequent(counted: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], rows["n"].to_numpy().astype(np.int64)[order]
 
 
-def learn(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, Model]:
-    """Count the words of all given texts. Returns the table of all counts, and the model for the tasks."""
+def learn(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, Model, list[Broadcast]]:
+    """Count the words and pairs of all given texts. Returns the table of all word counts, the model for the tasks, and the filters of pairs."""
     counted = stage(count_keys(docs, text_col, lambda keys: keys), "word-counts")
     total, distinct = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known, counts = frequent(counted, max(1, total / WORD_SHARE))
-    usual = counts >= total / CONTEXT_SHARE
-    contexts = known[usual]
-    shared = docs.sparkSession.sparkContext.broadcast(contexts)
+    return counted, Model(total, distinct, *frequent(counted, max(1, total / WORD_SHARE))), pair_filters(docs, text_col, total)
 
-    def usual_pairs(keys: np.ndarray) -> np.ndarray:
-        inside = number_in(shared.value, keys) >= 0
-        before = np.concatenate((number_in(shared.value, np.array([END])) >= 0, inside[:-1]))
-        return pair_keys(keys)[inside & before]
 
-    least = max(1, total / PAIR_SHARE)
-    pairs = CountFilter(*frequent(count_keys(docs, text_col, usual_pairs), least), least)
-    return counted, Model(total, distinct, known, counts, contexts, counts[usual], pairs)
-
-
-def score_texts(docs: DataFrame, counted: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, counted: DataFrame, model: Model, pairs: list[Broadcast], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per text: tokens, known tokens, and log10 probabilities by single words (``base_score``) and with pairs (``score``).
 
-    Frequent words are scored where the text is; each text's other words are
-    counted and meet the table of counts in a join. A null text counts as an
-    empty one, which is a single end. Repeated rows and null ids come back as
-    they are.
+    Pairs of frequent words are scored where the text is. A text's other words
+    meet the table of counts in a join, and the pairs they stand in are scored
+    after it, by the same rule. A null text counts as an empty one, which is a
+    single end. Repeated rows and null ids come back as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    id_type = docs.schema[id_col].dataType.simpleString()
+
+    def with_pairs(texts: pa.Array) -> Iterator[tuple[Block, np.ndarray, np.ndarray, np.ndarray]]:
+        for some in batched(blocks(texts), BLOCKS):
+            cut = [(block, *tokens(block)) for block in some]
+            found = count_pairs(pairs, np.concatenate([pair_keys(keys) for _, keys, _ in cut]))
+            for block, keys, bounds in cut:
+                yield block, keys, bounds, found[:len(keys)]
+                found = found[len(keys):]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, row = shared.value, TaskContext.get().partitionId() << 40
         for batch in batches:
-            for block in blocks(batch.column(1)):
-                keys, bounds = tokens(block)
+            for block, keys, bounds, seen in with_pairs(batch.column(1)):
+                rows = row + np.arange(len(block))
+                row += len(block)
+                owner = np.repeat(np.arange(len(block)), np.diff(bounds))
                 place = number_in(model.words, keys)
-                usual, before = place >= 0, number_in(model.contexts, np.concatenate(([END], keys[:-1])))
-                single = model.single(model.counts[place]) if len(model.words) else np.ones(len(keys))
-                base = np.where(usual, np.log10(single), 0)
-                mixed = np.where(usual, single, 1)
-                after = before >= 0
-                mixed[after] *= 1 - PAIR_WEIGHT
-                both = np.flatnonzero(after & (number_in(model.contexts, keys) >= 0))
-                mixed[both] += PAIR_WEIGHT * model.pairs.count(pair_keys(keys)[both]) / model.context_counts[before[both]]
+                rare = np.flatnonzero(place < 0)
+                # Each text's rare words are numbered from 0; frequent ones are named by their place, from -1 down.
+                order = rare[np.lexsort((keys[rare], owner[rare]))]
+                fresh = np.append(True, (np.diff(owner[order]) != 0) | (keys[order][1:] != keys[order][:-1]))[:len(order)]
+                first = order[fresh]
+                number = np.cumsum(fresh) - 1
+                name = -1 - place
+                name[order] = number - np.searchsorted(owner[first], owner[order])
+                # Before its first word, a text has an end.
+                before = np.concatenate((name[-1:], name[:-1]))
+                late = (name >= 0) | (before >= 0)
+                now = np.flatnonzero(~late)
+                base, mixed = np.zeros(len(keys)), np.zeros(len(keys))
+                counts = model.counts[-1 - name[now]]
+                base[now] = np.log10(model.single(counts))
+                mixed[now] = np.log10(model.mixed(model.counts[-1 - before[now]], counts, seen[now]))
 
                 def total(values: np.ndarray) -> np.ndarray:
                     return np.diff(np.concatenate(([0], np.cumsum(values)))[bounds])
 
-                rows = row + np.arange(len(block))
-                row += len(block)
+                edges = np.concatenate(([0], np.cumsum(late)))[bounds].astype(np.int64)
+                packed = [pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(block), [None, pa.py_buffer(4 * edges), pa.py_buffer(x[late].astype(kind).tobytes())])
+                          .cast(pa.binary()) for x, kind in ((before, np.int32), (name, np.int32), (seen, np.float32))]
+                text = pa.StructArray.from_arrays([batch.column(0)[block.first:block.first + len(block)], pa.array(np.diff(bounds)), pa.array(total(~late)),
+                                                   pa.array(total(base)), pa.array(total(mixed)), *packed], TEXT_FIELDS)
                 # One row for the text itself, spread by its number, and one for each of its rare words.
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows), pa.array(mix(rows.astype(np.uint64)).view(np.int64)), pa.array(np.zeros(len(rows), np.int32)),
-                     pa.StructArray.from_arrays([batch.column(0)[block.first:block.first + len(block)], pa.array(np.diff(bounds)), pa.array(total(usual)),
-                                                 pa.array(total(base)), pa.array(total(np.log10(mixed)))], TEXT_FIELDS)], ROW_FIELDS)
-                rare = np.flatnonzero(~usual)
-                owner = np.repeat(rows, np.diff(bounds))[rare]
-                order = np.lexsort((keys[rare], owner))
-                owner, rest = owner[order], keys[rare][order]
-                first = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (rest[1:] != rest[:-1])))[:len(rest)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(owner[first]), pa.array(rest[first].view(np.int64)), pa.array(np.diff(first, append=len(rest)).astype(np.int32)),
-                     pa.nulls(len(first), pa.struct([pa.field(name, kind) for name, kind in zip(TEXT_FIELDS, [batch.column(0).type, pa.int64(), pa.int64(), pa.float64(), pa.float64()])]))],
-                    ROW_FIELDS)
+                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(mix(rows.astype(np.uint64)).view(np.int64)), pa.nulls(len(rows), pa.int32()), text], ROW_FIELDS)
+                yield pa.RecordBatch.from_arrays([pa.array(rows[owner[first]]), pa.array(keys[first].view(np.int64)), pa.array(name[first].astype(np.int32)),
+                                                  pa.nulls(len(first), text.type)], ROW_FIELDS)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            ids, sizes, known, base, mixed, *packed = batch.column(0).flatten()
+            before, name, seen = (np.frombuffer(b"".join(x.to_pylist()), kind) for x, kind in zip(packed, (np.int32, np.int32, np.float32)))
+            late = np.array([len(x) // 4 for x in packed[0].to_pylist()], np.int64)
+            owner = np.repeat(np.arange(len(late)), late)
+            rare = batch.column(1)
+            starts = np.concatenate(([0], np.cumsum(rare.value_lengths().to_numpy())))[:-1].astype(np.int64)
+            counts = np.concatenate((rare.flatten().field(1).to_numpy(), model.counts))
+
+            def count(names: np.ndarray) -> np.ndarray:
+                return counts[np.where(names < 0, len(counts) - len(model.counts) - 1 - names, starts[owner] + names)]
+
+            own = count(name)
+            more = (np.bincount(owner, x, len(late)) for x in (own > 0, np.log10(model.single(own)), np.log10(model.mixed(count(before), own, seen))))
+            known, base, mixed = (x.to_numpy() + y for x, y in zip((known, base, mixed), more))
+            yield pa.RecordBatch.from_arrays([ids, sizes, pa.array(known.astype(np.int64)), pa.array(base), pa.array(mixed)],
+                                             ["id", "n_tokens", "n_known", "base_score", "score"])
 
-    id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        score, f"row bigint, key bigint, times int, text struct<id: {id_type}, tokens: bigint, known: bigint, base: double, score: double>")
-    seen = F.coalesce(F.col("n"), F.lit(0))
-    rare = F.col("times") * F.log10((seen + 1) / F.lit(float(model.total + model.distinct + 1)))
-    return rows.join(counted, "key", "left").groupBy("row").agg(
-        F.max("text.id").alias(id_col), F.sum("text.tokens").alias("n_tokens"),
-        (F.sum("text.known") + F.sum(F.when(seen > 0, F.col("times")).otherwise(0))).alias("n_known"),
-        (F.sum("text.base") + F.sum(rare)).alias("base_score"),
-        (F.sum("text.score") + F.sum(rare)).alias("score")).drop("row")
+        score, f"row bigint, key bigint, name int, text struct<id: {id_type}, tokens: bigint, known: bigint, base: double, score: double, "
+               "before: binary, word: binary, pair: binary>")
+    rare = F.when(F.col("name").isNotNull(), F.struct("name", F.coalesce("n", F.lit(0)).alias("n")))
+    texts = rows.join(counted, "key", "left").groupBy("row").agg(F.first("text", ignorenulls=True).alias("text"), F.sort_array(F.collect_list(rare)).alias("rare"))
+    return texts.select("text", "rare").mapInArrow(finish, f"id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double") \
+        .withColumnRenamed("id", id_col)
 
 
-TEXT_FIELDS = ["id", "tokens", "known", "base", "score"]
-ROW_FIELDS = ["row", "key", "times", "text"]
+TEXT_FIELDS = ["id", "tokens", "known", "base", "score", "before", "word", "pair"]
+ROW_FIELDS = ["row", "key", "name", "text"]
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -218,7 +296,7 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 def corpus_scores(docs: DataFrame) -> DataFrame:
     """Score all documents by a model of those that aren't held out."""
-    counted, model = learn(docs.filter(~held_out()))
-    return score_texts(docs, counted, model).select(
+    counted, model, pairs = learn(docs.filter(~held_out()))
+    return score_texts(docs, counted, model, pairs).select(
         "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
         "base_score", "score")
