@@ -3,7 +3,9 @@
 Strings can only be equal if their minimisers are, so runs of strings with a
 minimiser that occurs once are settled without further work, and so are runs
 that occur twice as they are. The others are sent to the bucket of their
-minimiser, where their suffixes are sorted blockwise.
+minimiser, where their suffixes are sorted blockwise. A minimiser that stands
+in very many different runs, such as a common line, would make a bucket that
+no task can hold: there, each string is counted by a 128-bit hash of its own.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from mealpath.llm.suffix_blocks import repeated_starts
 from mealpath.llm.staging import stage
 from mealpath.llm.super_kmers import by_text, covered, shared_runs
-from mealpath.llm.texts import BYTE_CODES, Block, blocks
+from mealpath.llm.texts import BASE, BYTE_CODES, Block, blocks, mix, roll_windows
 
 WINDOW = 400
 
@@ -29,6 +31,12 @@ GRAM = 96
 #: Strings of whole buckets are sorted together up to about so many bytes.
 SORTED_BYTES = 1 << 22
 
+#: Different runs that are sorted in one bucket. A run has under 2 * WINDOW bytes.
+BUCKET_RUNS = 1 << 13
+
+#: Codes for the second half of a string's hash.
+OTHER_CODES = mix(BYTE_CODES + BASE)
+
 
 def byte_symbols(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return BYTE_CODES[block.data], block.offsets
@@ -78,17 +86,40 @@ def repeated_strings(strings: DataFrame) -> DataFrame:
             for cut in np.flatnonzero(np.append(keys[0] != last, keys[1:] != keys[:-1])).tolist():  # buckets stay whole
                 here = int(lengths[cut - 1]) if cut else 0
                 if size + here - (int(lengths[done - 1]) if done else 0) >= SORTED_BYTES:
-                    yield settle(pa.Table.from_batches([*held, batch[done:cut]]).combine_chunks().to_batches()[0])
+                    yield settle(pa.concat_batches([*held, batch[done:cut]]))
                     held, size, done = [], 0, cut
             held.append(batch[done:])
             size += int(lengths[-1]) - (int(lengths[done - 1]) if done else 0)
         if held:
-            yield settle(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
+            yield settle(pa.concat_batches(held))
 
     ordered = strings.repartition("key").sortWithinPartitions("key")
     return ordered.mapInArrow(sort, f"id {strings.schema['id'].dataType.simpleString()}, at int, n int")
 
 
+def repeated_hashes(texts: DataFrame) -> DataFrame:
+    """Like ``repeated_strings``, from the spans of each text, by a hash of every single string."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(1)):
+                row, at, hashes = [], [], []
+                for i in range(len(block)):
+                    data = block.data[block.offsets[i]:block.offsets[i + 1]]
+                    for span in batch.column(2)[block.first + i].as_py() or ():
+                        string = data[span["at"]:span["at"] + span["n"] + WINDOW - 1]
+                        row.append(np.full(span["n"], block.first + i))
+                        at.append(np.arange(span["at"], span["at"] + span["n"], dtype=np.int32))
+                        hashes.append([roll_windows(codes[string], WINDOW).view(np.int64) for codes in (BYTE_CODES, OTHER_CODES)])
+                if row:
+                    one, other = (np.concatenate(x) for x in zip(*hashes))
+                    yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(other), batch.column(0).take(pa.array(np.concatenate(row))), pa.array(np.concatenate(at))],
+                                                     ["one", "other", "id", "at"])
+
+    strings = stage(texts.mapInArrow(cut, f"one bigint, other bigint, id {texts.schema['id'].dataType.simpleString()}, at int"), "strings")
+    repeated = stage(strings.groupBy("one", "other").agg(F.count("*").alias("times")).filter("times > 1").select("one", "other"), "repeated-strings")
+    return strings.join(repeated, ["one", "other"]).select("id", "at", F.lit(1).alias("n"))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: ``n_bytes``, ``n_removed``, ``n_spans`` (removed stretches) and ``kept``, the bytes that stay.
 
@@ -99,12 +130,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = shared_runs(texts.filter("id is not null"), byte_symbols, WINDOW, GRAM, apart=True)
     contents = stage(found.groupBy("key", "content").agg(F.count("*").alias("times"), F.min(F.struct("id", "at")).alias("first")), "contents")
-    unequal = contents.groupBy("key").agg(F.count("*").alias("contents")).filter("contents > 1").select("key")
+    unequal = stage(contents.groupBy("key").agg(F.count("*").alias("contents")).filter("contents > 1"), "unequal")
     known = found.join(contents, ["key", "content"])
-    unsure = known.filter("id = first.id and at = first.at").join(unequal, "key") \
-        .groupBy("id").agg(F.collect_list(F.struct("key", "at", "n")).alias("spans"))
-    strings = packed(texts.join(unsure, "id", "left"))
-    gone = by_text(known.filter("times > 1").select("id", "at", "n").union(repeated_strings(strings)))
+
+    def unsure(keys: DataFrame) -> DataFrame:
+        spans = known.filter("id = first.id and at = first.at").join(keys, "key").groupBy("id").agg(F.collect_list(F.struct("key", "at", "n")).alias("spans"))
+        return texts.join(spans, "id", "left")
+
+    large = F.col("contents") > BUCKET_RUNS
+    repeated = known.filter("times > 1").select("id", "at", "n").union(repeated_strings(packed(unsure(unequal.filter(~large)))))
+    if not unequal.filter(large).isEmpty():
+        repeated = repeated.union(repeated_hashes(unsure(unequal.filter(large))))
+    gone = by_text(repeated)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,6 +4,8 @@ import hashlib
 import re
 from collections import Counter
 
+import pytest
+
 from mealpath.llm import near_duplicates, repeated_bytes, repeated_passages
 
 
@@ -35,7 +37,9 @@ def test_passages_of_earlier_documents_go(docs, texts):
     assert sum(removed > 0 for _, removed, _ in want.values()) > 10
 
 
-def test_repeated_bytes_go_everywhere(docs, texts):
+@pytest.mark.parametrize("bucket_runs", [repeated_bytes.BUCKET_RUNS, 2])
+def test_repeated_bytes_go_everywhere(docs, texts, monkeypatch, bucket_runs):
+    monkeypatch.setattr(repeated_bytes, "BUCKET_RUNS", bucket_runs)
     data = {i: (text or "").encode() for i, text in texts}
     seen = Counter(d[k:k + 400] for d in data.values() for k in range(len(d) - 399))
     want = {}
