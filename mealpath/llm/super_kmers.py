@@ -27,6 +27,18 @@ Symbols = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 PLACE = np.uint64(0xFFFF)
 
 
+def leftmost_min(grams: np.ndarray, size: int) -> np.ndarray:
+    """The least of every ``size`` consecutive hashes, with the low bits of its place; of equal ones, the leftmost."""
+    place = np.arange(len(grams), dtype=np.uint64)
+    least = sliding_min(grams & ~PLACE | place & PLACE, size)
+    for edge in range(int(PLACE) + 1, len(grams), int(PLACE) + 1):  # here the low bits begin anew, so they are counted from further left
+        first = edge - size + 1
+        near = grams[first:edge + size - 1] & ~PLACE
+        near = sliding_min(near | place[:len(near)], size)
+        least[first:first + len(near)] = near & ~PLACE | (near & PLACE) + np.uint64(first) & PLACE
+    return least
+
+
 def runs(codes: np.ndarray, bounds: np.ndarray, window: int, gram: int, apart: bool) -> tuple[np.ndarray, ...]:
     """First window, number of windows, minimiser and content digest of each run.
 
@@ -34,9 +46,7 @@ def runs(codes: np.ndarray, bounds: np.ndarray, window: int, gram: int, apart: b
     place, so that strings that repeat within a text lie in several runs.
     """
     grams = roll_windows(codes, gram)
-    if apart:
-        grams = grams & ~PLACE | np.arange(len(grams), dtype=np.uint64) & PLACE
-    least = sliding_min(grams, window - gram + 1)
+    least = leftmost_min(grams, window - gram + 1) if apart else sliding_min(grams, window - gram + 1)
     inside = np.zeros(len(least) + 1, np.int64)
     size = np.diff(bounds)
     full = size >= window

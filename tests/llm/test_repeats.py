@@ -4,9 +4,12 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from mealpath.llm import near_duplicates, repeated_bytes, repeated_passages
+from mealpath.llm.super_kmers import runs
+from mealpath.llm.texts import BYTE_CODES
 
 
 def split(text):
@@ -51,6 +54,18 @@ def test_repeated_bytes_go_everywhere(docs, texts, monkeypatch, bucket_runs):
     assert {r[0]: tuple(r[1:]) for r in repeated_bytes.byte_removals(docs).collect()} == want
 
 
+def test_equal_strings_of_a_text_lie_in_different_runs():
+    """Random bytes with a stretch that repeats itself, at places around the 65,536th byte."""
+    draw = np.random.default_rng(2)
+    for before in range(64_800, 65_600, 40):
+        phrase = draw.integers(0, 256, 150, np.uint8)
+        text = np.concatenate((draw.integers(0, 256, before, np.uint8), np.tile(phrase, 5)[:600], draw.integers(0, 256, 900, np.uint8)))
+        starts, count, _, _ = runs(BYTE_CODES[text], np.array([0, len(text)]), 400, 96, apart=True)
+        run = np.repeat(np.arange(len(starts)), count)
+        assert len(run) == len(text) - 399 and count.max() <= 305
+        assert (run[before:before + 51] != run[before + 150:before + 201]).all()
+
+
 def test_near_duplicates_are_linked(docs, texts):
     sets = {}
     for i, text in texts:
