@@ -13,6 +13,8 @@ import datetime
 import io
 import re
 import zipfile
+from collections.abc import Iterator
+from itertools import batched
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -25,6 +27,9 @@ NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
 EPOCH = datetime.datetime(1899, 12, 30)
 SOURCE_COLUMN = "source_file"
 
+#: Rows of a sheet that are typed and passed on together.
+BATCH_ROWS = 10_000
+
 
 def _column_index(ref: str) -> int:
     letters = re.match(r"[A-Z]+", ref).group(0)
@@ -38,8 +43,8 @@ def _text(el) -> str:
     return "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
 
 
-def sheet_rows(content: bytes, sheet: str) -> list[list]:
-    """Rows of one sheet as lists of raw cell values (str, float, bool or None)."""
+def sheet_rows(content: bytes, sheet: str) -> Iterator[list]:
+    """Rows of one sheet, one after another, as lists of raw cell values (str, float, bool or None)."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
         rid = None
@@ -47,7 +52,7 @@ def sheet_rows(content: bytes, sheet: str) -> list[list]:
             if s.get("name") == sheet:
                 rid = s.get(f"{{{NS['r']}}}id")
         if rid is None:
-            return []
+            return
         rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
         target = next(r.get("Target") for r in rels.iter(f"{{{NS['rel']}}}Relationship") if r.get("Id") == rid)
         target = target.lstrip("/")
@@ -56,9 +61,17 @@ def sheet_rows(content: bytes, sheet: str) -> list[list]:
         if "xl/sharedStrings.xml" in z.namelist():
             sst = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.iter(f"{{{NS['m']}}}si")]
-        root = ElementTree.fromstring(z.read(path))
-    rows = []
-    for row in root.iter(f"{{{NS['m']}}}row"):
+        with z.open(path) as part:
+            yield from _cell_values(part, shared)
+
+
+def _cell_values(part, shared: list[str]) -> Iterator[list]:
+    data = None
+    for event, row in ElementTree.iterparse(part, ("start", "end")):
+        if row.tag == f"{{{NS['m']}}}sheetData":
+            data = row
+        if event == "start" or row.tag != f"{{{NS['m']}}}row":
+            continue
         values = {}
         for c in row.iter(f"{{{NS['m']}}}c"):
             idx = _column_index(c.get("r"))
@@ -75,8 +88,8 @@ def sheet_rows(content: bytes, sheet: str) -> list[list]:
             else:
                 values[idx] = float(v.text) if v is not None and v.text not in (None, "") else None
         width = max(values) + 1 if values else 0
-        rows.append([values.get(i) for i in range(width)])
-    return rows
+        yield [values.get(i) for i in range(width)]
+        data.clear()  # rows that are done would fill the memory
 
 
 def _convert(value, dtype: T.DataType):
@@ -129,20 +142,19 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str, schema: str | T
 
     def parse(batches):
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 rows = sheet_rows(bytes(content), sheet)
-                if not rows:
-                    continue
-                header = [renames.get(str(h).strip(), str(h).strip()) if h is not None else None for h in rows[0]]
+                header = [renames.get(str(h).strip(), str(h).strip()) if h is not None else None for h in next(rows, [])]
                 pos = {h: i for i, h in enumerate(header) if h is not None}
-                for r in rows[1:]:
-                    rec = {}
-                    for f in st.fields:
-                        i = pos.get(f.name)
-                        rec[f.name] = _convert(r[i] if i is not None and i < len(r) else None, f.dataType)
-                    rec[SOURCE_COLUMN] = path
-                    out.append(rec)
-            yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
+                for some in batched(rows, BATCH_ROWS):
+                    out = []
+                    for r in some:
+                        rec = {}
+                        for f in st.fields:
+                            i = pos.get(f.name)
+                            rec[f.name] = _convert(r[i] if i is not None and i < len(r) else None, f.dataType)
+                        rec[SOURCE_COLUMN] = path
+                        out.append(rec)
+                    yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
 
     return files.mapInPandas(parse, out_schema)
