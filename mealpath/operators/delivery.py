@@ -73,17 +73,17 @@ def _with_thresholds(df: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 
 def fleet_monthly_score(agents: DataFrame, deliveries: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Per month: unweighted mean of agents' scores, delivered trips, and both thresholds."""
+    """Per month: unweighted mean of agents' scores, delivered trips, and both thresholds.
+
+    An agent none of whose trips has minutes scores 0.
+    """
     scored = (with_minutes(delivered(deliveries)).where(F.col("delivery_time").isNotNull())
               .join(agents.select("agent_id"), "agent_id", "left_semi"))
     per_agent = (scored.groupBy("agent_id", F.date_format("delivery_time", "yyyy-MM").alias("month"))
                  .agg(round_half_up(F.avg("minutes"), 2).alias("avg_minutes"),
                       F.count(F.lit(1)).alias("n")))
     per_agent = _with_thresholds(per_agent, thresholds)
-    m = F.col("avg_minutes")
-    score = (F.when(m <= F.col("on_time"), 100).when(m <= F.col("slightly_delayed"), 70)
-             .otherwise(40))
-    return (per_agent.withColumn("score", score)
+    return (per_agent.withColumn("score", performance_score("avg_minutes", "on_time", "slightly_delayed"))
             .groupBy("month", "on_time", "slightly_delayed")
             .agg(F.avg("score").alias("avg_score"), F.sum("n").cast("bigint").alias("deliveries"))
             .select("month", "avg_score", "deliveries",

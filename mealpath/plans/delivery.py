@@ -66,7 +66,7 @@ s AS (SELECT * FROM dm WHERE skey IN ('delivered on time', 'delivered delayed')
       AND agent_id IN (SELECT agent_id FROM agents)),
 pa AS (SELECT agent_id, strftime(delivery_time, '%Y-%m') AS month, round(avg(minutes), 2) AS mu, count(*) AS n
        FROM s GROUP BY 1, 2)
-SELECT month, avg(CASE WHEN mu <= on_time THEN 100 WHEN mu <= slightly_delayed THEN 70 ELSE 40 END) AS avg_score,
+SELECT month, avg(CASE WHEN mu IS NULL THEN 0 WHEN mu <= on_time THEN 100 WHEN mu <= slightly_delayed THEN 70 ELSE 40 END) AS avg_score,
        CAST(sum(n) AS BIGINT) AS deliveries, on_time AS on_time_threshold,
        slightly_delayed AS slightly_delayed_threshold
 FROM pa, th GROUP BY month, on_time, slightly_delayed"""

@@ -47,6 +47,17 @@ RAW_SCHEMAS = {
         "created_at TIMESTAMP_NTZ, modified_at TIMESTAMP_NTZ"
     ),
     "item_diets": "item_id BIGINT, preference_id BIGINT",
+    "cart_edits": (
+        "seq BIGINT, edit_time TIMESTAMP_NTZ, customer_id BIGINT, item_id BIGINT, action STRING, "
+        "quantity INT, price DECIMAL(18,2)"
+    ),
+    "account_requests": (
+        "seq BIGINT, request_time TIMESTAMP_NTZ, action STRING, email STRING, full_name STRING, "
+        "phone_number STRING, role_id BIGINT"
+    ),
+    "agent_requests": (
+        "seq BIGINT, request_time TIMESTAMP_NTZ, action STRING, order_id BIGINT, agent_id BIGINT, status STRING"
+    ),
 }
 
 # Re-sent exports repeat whole rows; within these tables rows that share the key
@@ -56,6 +67,9 @@ COPY_KEYS = {
     "order_lines": "order_item_id",
     "deliveries": "delivery_id",
     "order_events": "seq",
+    "cart_edits": "seq",
+    "account_requests": "seq",
+    "agent_requests": "seq",
 }
 
 # Tables whose first column is a unique key as exported.

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mealpath.schemas import COPY_KEYS, RAW_SCHEMAS
+from mealpath.schemas import COPY_KEYS, PRIMARY_KEYS, RAW_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -79,7 +79,7 @@ def table_by(spark: SparkSession, root: str, name: str, by: str,
     on ``by`` reuses the same partitioning instead of shuffling the table
     again.
     """
-    key = COPY_KEYS[name]
+    key = COPY_KEYS.get(name, PRIMARY_KEYS[name])
     df = scan_table(spark, root, name)
     if columns is not None:
         cols = list(columns)

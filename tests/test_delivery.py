@@ -1,8 +1,11 @@
+import datetime
 import json
 
 import pytest
 
+from mealpath.operators import delivery as ops
 from mealpath.plans import delivery
+from mealpath.schemas import RAW_SCHEMAS
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -141,3 +144,12 @@ def test_star_rating(spark):
     d = _trips(spark, [(1, "Delivered on time", 20), (1, "Delivered on time", 25), (1, "Delivered delayed", 50)])
     r = ops.agent_rating(agents, d, users, "2024-12-31 23:59:59").first()
     assert (r["total_orders"], r["rating"], r["service_years"]) == (3, 4.3, 0)
+
+
+def test_an_agent_without_minutes_scores_zero(spark):
+    when = datetime.datetime(2024, 5, 1, 12)
+    trips = spark.createDataFrame([(1, 1, 7, "Delivered on time", None, when), (2, 2, 8, "Delivered on time", when - datetime.timedelta(minutes=20), when)],
+                                  RAW_SCHEMAS["deliveries"])
+    agents = spark.createDataFrame([(7, "a", "available"), (8, "b", "available")], RAW_SCHEMAS["agents"])
+    month, = ops.fleet_monthly_score(agents, trips, ops.performance_thresholds(trips)).collect()
+    assert (month.avg_score, month.deliveries) == (50.0, 2)
