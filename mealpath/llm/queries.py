@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mealpath.llm import byte_bpe, decontamination, language_model, near_duplicates as copies, near_vectors as vectors, quality, repeated_bytes, repeated_passages, secret_scan, unigram_counts
+from mealpath.llm import byte_bpe, decontamination, language_model, merkle, near_duplicates as copies, near_vectors as vectors, quality, repeated_bytes, repeated_passages, secret_scan, token_store, unigram_counts
+from mealpath.session import run_dir
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -56,3 +59,25 @@ def near_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_removals(spark: SparkSession, root: str) -> DataFrame:
     return repeated_bytes.byte_removals(read(spark, root, "documents"))
+
+
+def token_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Store the tokens of all documents, and read back where each document's begin, their number and a checksum."""
+    path = f"{run_dir(spark, 'token-store')}/shards"
+    token_store.write_tokens(read(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path, end_id=0)
+    return token_store.read_tokens(spark, path).select(
+        F.col("id").alias("doc_id"), "start", F.expr("octet_length(tokens) div 4").cast("bigint").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
+def tampering_found(spark: SparkSession, root: str) -> DataFrame:
+    """Prove every document against the dataset's root, after lower-casing the texts of about a fifth of them."""
+    docs = read(spark, root, "documents")
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select("doc_id", "source", merkle.row_digest(*fields, F.col("text")).alias("leaf"),
+                         F.when(tampered, merkle.row_digest(*fields, lowered)).alias("tampered"))
+    found = merkle.proofs(leaves, "source", ["doc_id"])
+    return found.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"),
+                        merkle.fold(F.coalesce("tampered", "leaf"), F.col("path")).alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
