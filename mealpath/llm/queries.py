@@ -8,7 +8,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealpath.llm import byte_bpe, decontamination, language_model, merkle, near_duplicates as copies, near_vectors as vectors, quality, repeated_bytes, repeated_passages, secret_scan, token_store, unigram_counts
+from mealpath.llm import byte_bpe, decontamination, language_model, lexical_search, merkle, near_duplicates as copies, near_vectors as vectors, quality, repeated_bytes, repeated_passages, secret_scan, token_store, unigram_counts
 from mealpath.session import run_dir
 
 
@@ -81,3 +81,11 @@ def tampering_found(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"),
                         merkle.fold(F.coalesce("tampered", "leaf"), F.col("path")).alias("folded_root")) \
         .withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Index all documents, and find the 50 that match each benchmark item best."""
+    path = f"{run_dir(spark, 'lexical-index')}/shards"
+    lexical_search.write_index(read(spark, root, "documents"), path)
+    items = read(spark, root, "benchmark").select("item_id", "text")
+    return lexical_search.rank_documents(spark, path, items, size=50).select("item_id", "rank", "doc_id", "score")

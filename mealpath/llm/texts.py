@@ -87,9 +87,9 @@ class Words:
     bounds: np.ndarray
 
 
-def words(block: Block) -> Words:
-    """Runs of bytes other than space, tab, line feed, vertical tab, form feed and carriage return."""
-    solid = ~WHITE[block.data]
+def words(block: Block, blank: np.ndarray = WHITE) -> Words:
+    """Runs of bytes that aren't blank: other than space, tab, line feed, vertical tab, form feed and carriage return, if not given."""
+    solid = ~blank[block.data]
     edge = np.zeros(len(solid) + 1, dtype=bool)
     edge[block.offsets] = True
     starts = np.flatnonzero(solid & (edge[:-1] | ~np.concatenate(([False], solid[:-1]))))
@@ -97,10 +97,10 @@ def words(block: Block) -> Words:
     return Words(starts, ends, np.searchsorted(starts, block.offsets))
 
 
-def hash_words(block: Block, found: Words, lower: bool = False) -> np.ndarray:
+def hash_words(block: Block, found: Words, lower: bool = False, blank: np.ndarray = WHITE) -> np.ndarray:
     """A 64-bit hash of each word, after lower-casing A-Z if asked for."""
     codes = BYTE_CODES[LOWER[block.data] if lower else block.data]
-    codes[WHITE[block.data]] = 0
+    codes[blank[block.data]] = 0
     return hash_runs(codes, found.starts)
 
 
