@@ -21,7 +21,8 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from mealpath.llm.pretokens import character_classes, hash_pretokens, read_ranks, split
 from mealpath.llm.texts import BYTE_CODES, Block, blocks, hash_runs, mix
 
-BLOCK = 1 << 22
+#: Bytes of text that a task encodes at once.
+BLOCK = 1 << 20
 
 #: Merged pre-tokens that a task remembers. Beyond it, the older half is forgotten and merged again when needed.
 REMEMBERED = 400_000

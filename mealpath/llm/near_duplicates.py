@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 from mealpath.llm.components import components
 from mealpath.llm.staging import stage
-from mealpath.llm.texts import Block, blocks, hash_windows, hash_words, mix, words
+from mealpath.llm.texts import Block, blocks, hand_back, hash_windows, hash_words, mix, words
 
 SHINGLE = 5
 
+#: Bytes of text whose sets a task builds at once.
+BLOCK = 1 << 19
+
 #: Documents link from this overlap on, in hundredths of their union.
 LEAST = 75
 
@@ -65,7 +68,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per text: the size of its set, two sums that identify the set, and the keys of its 2 * SIDE bands."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(1), BLOCK):
                 shingles, bounds = shingle_sets(block)
                 size = np.diff(bounds)
                 full = np.flatnonzero(size)
@@ -83,6 +86,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[block.first:block.first + len(block)], pa.array(size), *map(pa.array, sums.view(np.int64)), lists],
                     ["id", "n", "x", "y", "bands"])
+        hand_back()
 
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -114,6 +118,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 both = len(np.intersect1d(one, other, assume_unique=True))
                 keep.append(100 * both >= LEAST * (len(one) + len(other) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+        hand_back()
 
     named = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").select("a", "b", "set_a", "set_b")
     return named.mapInArrow(compare, pairs.select("a", "b").schema)
@@ -123,10 +128,11 @@ def full_sets(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) ->
     """The full sets of the chosen documents, as bytes."""
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(1), BLOCK):
                 shingles, bounds = shingle_sets(block)
                 column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(block), [None, pa.py_buffer(8 * bounds), pa.py_buffer(shingles)])
                 yield pa.RecordBatch.from_arrays([batch.column(0)[block.first:block.first + len(block)], column.cast(pa.binary())], ["id", "set"])
+        hand_back()
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id", "left_semi")
     return rows.mapInArrow(collect, f"id {docs.schema[id_col].dataType.simpleString()}, set binary")
@@ -155,6 +161,7 @@ def rare_shingles(sets: DataFrame) -> DataFrame:
                 owner = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
                 yield pa.RecordBatch.from_arrays([part.column(0).take(owner), part.column(2).take(owner), pa.array(np.concatenate(found))],
                                                  ["id", "label", "shingle"])
+        hand_back()
 
     kind = sets.schema["id"].dataType.simpleString()
     single = sets.select("id", "set", "label").mapInArrow(unpack, f"id {kind}, label {kind}, shingle bigint")

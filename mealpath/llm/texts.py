@@ -5,6 +5,7 @@ A null text counts as an empty one throughout.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -63,6 +64,14 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         first = end
 
 
+def hand_back() -> None:
+    """Return freed memory to the system. Spark keeps a worker for its next tasks, and with it all that it holds."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def powers(n: int) -> np.ndarray:
     out = np.full(max(n, 1), BASE, dtype=np.uint64)
     out[0] = 1

@@ -1,8 +1,9 @@
 """A corpus as token ids on disk: shards of wavelet matrices, in the order of the documents.
 
-A shard is a file of its own with one row: the ids of its documents, where each
-ends, and the bit-planes of their tokens. From it come the tokens of any
-document, the number of times a token occurs, and where.
+A shard is one row: the ids of its documents, where each ends, and the
+bit-planes of their tokens. Each task writes its shards to one compressed file.
+From it come the tokens of any document, the number of times a token occurs, and
+where.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from mealpath.llm.texts import Block, blocks
 from mealpath.llm.wavelet import WaveletMatrix, bit_planes
 
 #: A shard ends with the text that takes it to so many tokens.
-SHARD_TOKENS = 1 << 20
+SHARD_TOKENS = 1 << 18
 
 #: Bytes of text that a task tokenizes at once.
 BLOCK = 1 << 20
@@ -101,12 +102,17 @@ class BlockTokenizer:
             places = zip(starts[example[missed]].tolist(), ends[example[missed]].tolist())
             found = self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in places], add_special_tokens=False)
             self.pieces.add(keys[missed], [one.ids for one in found])
+        # The ids of the block's own pieces first, so that the gathering below stays within little memory.
         number = self.pieces.find(keys)
-        first, sizes = self.pieces.bounds[number], np.diff(self.pieces.bounds)[number]
-        counts = sizes[same]
-        place = np.concatenate(([0], np.cumsum(counts)))
-        source = np.arange(place[-1]) + np.repeat(first[same] - place[:-1], counts)
-        return self.pieces.ids[source], place[np.searchsorted(starts, block.offsets)]
+        first, sizes = self.pieces.bounds[number], self.pieces.bounds[number + 1] - self.pieces.bounds[number]
+        own = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+        ids = self.pieces.ids[np.arange(own[-1]) + np.repeat(first - own[:-1], sizes)]
+        same = same.astype(np.int32)
+        counts = np.diff(own)[same]
+        place = np.concatenate(([0], np.cumsum(counts, dtype=np.int32)))
+        source = np.repeat(own[:-1][same] - place[:-1], counts)
+        source += np.arange(len(source), dtype=np.int32)
+        return ids[source], place[np.searchsorted(starts, block.offsets)].astype(np.int64)
 
 
 def with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +160,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int, i
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash"))
     ordered = rows.repartitionByRange("id", "hash").sortWithinPartitions("id", "hash").select("id", "text")
     shards = ordered.mapInArrow(pack, f"part int, shard int, first bigint, size bigint, ids array<{kind}>, ends array<bigint>, planes array<binary>")
-    shards.write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(path)
+    shards.write.option("compression", "zstd").parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -53,10 +53,9 @@ class WaveletMatrix:
         out = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for bit, plane in enumerate(reversed(self.planes)):
             ones = np.unpackbits(np.frombuffer(plane, np.uint8), count=self.size, bitorder="little").view(bool)
-            order = np.concatenate((np.flatnonzero(~ones), np.flatnonzero(ones)))
-            moved = np.empty_like(out)
-            moved[order] = out
-            out = moved | (ones.astype(out.dtype) << bit)
+            low, high, moved = np.flatnonzero(~ones), np.flatnonzero(ones), np.empty_like(out)
+            moved[low], moved[high] = out[:len(low)], out[len(low):] | out.dtype.type(1 << bit)
+            out = moved
         return out
 
     def access(self, places: np.ndarray) -> np.ndarray:
