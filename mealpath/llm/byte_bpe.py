@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from mealpath.llm.pretokens import character_classes, hash_pretokens, read_ranks, split
-from mealpath.llm.texts import BYTE_CODES, Block, blocks, hash_runs, mix
+from mealpath.llm.texts import BYTE_CODES, Block, blocks, hand_back, hash_runs, mix
 
 #: Bytes of text that a task encodes at once.
 BLOCK = 1 << 20
 
 #: Merged pre-tokens that a task remembers. Beyond it, the older half is forgotten and merged again when needed.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 class PerfectHash:
@@ -148,6 +148,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     shared = spark.sparkContext.broadcast(load_encoder(ranks_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hand_back()  # what earlier tasks of other kinds have left in this worker
         encoder = shared.value
         for batch in batches:
             for block in blocks(batch.column(1), BLOCK):
@@ -155,6 +156,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
                 data = pa.py_buffer(ids.astype("<u4").tobytes())
                 column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(block), [None, pa.py_buffer(4 * bounds), data])
                 yield pa.RecordBatch.from_arrays([batch.column(0)[block.first:block.first + len(block)], column.cast(pa.binary())], ["id", "ids"])
+        hand_back()
 
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
