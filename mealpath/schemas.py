@@ -67,6 +67,7 @@ COPY_KEYS = {
     "order_lines": "order_item_id",
     "deliveries": "delivery_id",
     "order_events": "seq",
+    "order_notes": "note_id",
     "cart_edits": "seq",
     "account_requests": "seq",
     "agent_requests": "seq",
