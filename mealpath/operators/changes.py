@@ -377,8 +377,8 @@ def apply_investigations(orders: DataFrame, events: DataFrame) -> DataFrame:
 
     Opening gives Under Investigation; completing gives Investigation approved
     (the default) or Investigation flagged, with notes and time, and needs no
-    prior opening. The latest event per order decides; unknown orders are
-    rejected. Returns one row per touched known order.
+    prior opening. The latest event per order decides; events of unknown
+    orders are left out. Returns one row per touched known order.
     """
     known = events.join(orders.select("order_id"), "order_id", "left_semi")
     last = known.groupBy("order_id").agg(F.max_by(F.struct("action", "notes", "event_time"), F.col("seq")).alias("_e"))

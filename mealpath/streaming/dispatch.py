@@ -10,6 +10,10 @@ unmatched deliveries and agents are carried forward. A replayed batch
 rewrites the same version. Agent changes are part of the stream so that a
 freed agent triggers a batch. The backlog and the fleet bound the state, not
 the size of the deliveries table.
+
+Changes may carry a sequence number. Then a late one never undoes a later one
+of the same agent or waiting delivery, and a delivery that is opened again
+after it was paired is dispatched once more.
 """
 
 from __future__ import annotations
@@ -34,21 +38,32 @@ def _schema(name: str) -> StructType:
 
 
 def change_stream(deliveries: DataFrame, agents: DataFrame) -> DataFrame:
-    """Deliveries and agents as one stream of tagged upserts."""
-    d = deliveries.select(F.lit("delivery").alias("kind"), F.struct(*deliveries.columns).alias("d"),
-                          F.lit(None).cast("struct<agent_id:bigint,name:string,status:string>").alias("a"))
-    a = agents.select(F.lit("agent").alias("kind"),
-                      F.lit(None).cast(_schema("deliveries").simpleString()).alias("d"),
-                      F.struct(*agents.columns).alias("a"))
+    """Deliveries and agents as one stream of tagged upserts.
+
+    Where both have a ``seq``, it numbers the changes in the order in which
+    they were made. Without it, changes count in the order of the batches.
+    """
+    ordered = "seq" in deliveries.columns and "seq" in agents.columns
+    seq = (F.col("seq") if ordered else F.lit(None)).cast("bigint").alias("seq")
+    kinds = {name: _schema(name).simpleString() for name in ("deliveries", "agents")}
+    d = deliveries.select(F.lit("delivery").alias("kind"), seq, F.struct(*_schema("deliveries").names).alias("d"),
+                          F.lit(None).cast(kinds["agents"]).alias("a"))
+    a = agents.select(F.lit("agent").alias("kind"), seq, F.lit(None).cast(kinds["deliveries"]).alias("d"),
+                      F.struct(*_schema("agents").names).alias("a"))
     return d.unionByName(a)
 
 
 def _upsert(current: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    # Changes carry no order. Of an agent's versions in one batch a busy one counts, so that nobody is sent out twice.
-    free = status_key("status").isin("available", "unassigned").cast("int")
-    whole = F.struct(free.alias("free"), F.struct(*changes.columns).alias("row"))
-    latest = changes.groupBy(key).agg(F.min(whole).alias("one")).select("one.row.*")
-    return current.join(latest.select(key), key, "left_anti").unionByName(latest)
+    """The current rows with each key's last change, unless a later one has come before.
+
+    Of several changes in one batch without an order, a busy version counts,
+    so that nobody is sent out twice.
+    """
+    busy = ~status_key("status").isin("available", "unassigned")
+    last = changes.groupBy(key).agg(F.max(F.struct("seq", busy.alias("busy"), F.struct(*changes.columns).alias("row"))).alias("one")).select("one.row.*")
+    held = current.select(key, F.col("seq").alias("_held"))
+    fresh = last.join(held, key, "left").where("_held is null or seq is null or seq > _held").select(*current.columns)
+    return current.join(fresh.select(key), key, "left_anti").unionByName(fresh)
 
 
 def waiting(deliveries: DataFrame) -> DataFrame:
@@ -60,24 +75,29 @@ def run_batch(spark: SparkSession, batch: DataFrame, batch_id: int, orders: Data
     prev = published_version(spark, state_root, before=batch_id)
     if prev is None and batch_id > 0:
         raise RuntimeError(f"batch {batch_id} finds no earlier state under {state_root}")
+    if "seq" not in batch.columns:
+        batch = batch.withColumn("seq", F.lit(None).cast("bigint"))
     if prev is None:
-        deliveries = spark.createDataFrame([], _schema("deliveries"))
-        agents = spark.createDataFrame([], _schema("agents"))
+        deliveries = spark.createDataFrame([], _schema("deliveries").add("seq", "long"))
+        agents = spark.createDataFrame([], _schema("agents").add("seq", "long"))
     else:
         deliveries = spark.read.parquet(f"{state_root}/v={prev}/deliveries")
         agents = spark.read.parquet(f"{state_root}/v={prev}/agents")
-    changed = batch.where(F.col("kind") == "delivery").select("d.*")
-    if batch_id:  # a delivery that has been paired may be sent again as it was before
-        paired = spark.read.parquet(f"{state_root}/pairs").where(F.col("batch_id") < batch_id).select("delivery_id")
-        changed = changed.join(paired, "delivery_id", "left_anti").select(*deliveries.columns)
+    changed = batch.where(F.col("kind") == "delivery").select("d.*", "seq")
+    if batch_id:  # a delivery that has been paired may be sent again as it was before; only a later change reopens it
+        paired = spark.read.parquet(f"{state_root}/pairs").where(F.col("batch_id") < batch_id).select(
+            F.col("delivery_id").alias("_id"), F.col("seq").alias("_paired"))
+        reopened = F.coalesce(F.col("seq") > F.col("_paired"), F.lit(False))
+        changed = changed.join(paired, (F.col("delivery_id") == F.col("_id")) & ~reopened, "left_anti")
     backlog = waiting(_upsert(deliveries, changed, "delivery_id"))
     orders = orders() if callable(orders) else orders
-    agents = _upsert(agents, batch.where(F.col("kind") == "agent").select("a.*"), "agent_id")
-    pairs = dispatch_fifo(backlog, orders, agents).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    agents = _upsert(agents, batch.where(F.col("kind") == "agent").select("a.*", "seq"), "agent_id")
+    pairs = dispatch_fifo(backlog, orders, agents).join(backlog.select("delivery_id", "seq"), "delivery_id").select(
+        "pair_no", "delivery_id", "order_id", "agent_id", "seq", F.lit(batch_id).cast("bigint").alias("batch_id"))
     pairs.write.mode("overwrite").parquet(f"{state_root}/pairs/batch={batch_id}")
     pairs = spark.read.parquet(f"{state_root}/pairs/batch={batch_id}")
-    new_d, new_a = apply_dispatch(backlog, agents, pairs.drop("batch_id"))
-    publish(spark, {"deliveries": waiting(new_d), "agents": new_a}, state_root, str(batch_id))
+    _, new_agents = apply_dispatch(backlog, agents, pairs)
+    publish(spark, {"deliveries": backlog.join(pairs, "delivery_id", "left_anti"), "agents": new_agents}, state_root, str(batch_id))
 
 
 def start_dispatch(spark: SparkSession, changes: DataFrame, orders: DataFrame, state_root: str,
@@ -100,4 +120,4 @@ def stream_dispatch(spark: SparkSession, root: str, state_root: str | None = Non
 
     q = start_dispatch(spark, changes, orders, state_root, available_now=True)
     q.awaitTermination()
-    return spark.read.parquet(f"{state_root}/pairs").drop("batch")
+    return spark.read.parquet(f"{state_root}/pairs").drop("batch", "seq")

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from mealpath.plans import changes
 from mealpath.plans.snapshot import LOAD_ORDER_SNAPSHOT_SQL
+from mealpath.schemas import RAW_SCHEMAS
 from mealpath.streaming import dispatch as sdispatch
 from mealpath.streaming import ingest, order_status
 from mealpath.streaming.sources import stream_folder
@@ -122,6 +123,26 @@ def test_dispatch_batches_carry_backlog_forward(spark):
     assert read_published(spark, state, "deliveries").count() == 0
 
 
+def test_numbered_changes_count_in_their_order(spark, tmp_path):
+    state = str(tmp_path)
+    orders = spark.createDataFrame([(i, "Completed", "2024-01-01", f"2024-01-01 10:0{i}:00") for i in (1, 2)],
+                                   "order_id BIGINT, order_status STRING, order_date STRING, order_time STRING")
+
+    def run(number, deliveries, agents):
+        d = spark.createDataFrame([(i, i, None, status, None, None, seq) for seq, i, status in deliveries], RAW_SCHEMAS["deliveries"] + ", seq BIGINT")
+        a = spark.createDataFrame([(i, "A", status, seq) for seq, i, status in agents], RAW_SCHEMAS["agents"] + ", seq BIGINT")
+        sdispatch.run_batch(spark, sdispatch.change_stream(d, a), number, orders, state)
+
+    # The agent is sent out and freed within the batch, so it is free.
+    run(0, [(1, 1, "Unassigned")], [(3, 7, "available"), (2, 7, "on delivery")])
+    # An old version of the agent, and the paired delivery as it was: neither counts.
+    run(1, [(1, 1, "Unassigned"), (4, 2, "Unassigned")], [(2, 7, "available")])
+    # The delivery is opened again, and two agents are free: both deliveries go.
+    run(2, [(5, 1, "Unassigned")], [(6, 7, "available"), (7, 8, "available")])
+    pairs = {(r.batch_id, r.delivery_id, r.agent_id) for r in spark.read.parquet(f"{state}/pairs").collect()}
+    assert pairs == {(0, 1, 7), (2, 1, 7), (2, 2, 8)}
+
+
 class HeldState:
     """The part of a group's state that the status function uses."""
 
