@@ -56,7 +56,8 @@ def redacted_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 @in_small_batches
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, as little-endian 32-bit integers, their number, and a digest of the text that they decode to."""
-    return byte_bpe.decode_texts(byte_bpe.encode_texts(docs, ranks_path()), ranks_path()) \
+    ids = stage(byte_bpe.encode_texts(docs, ranks_path()), "token-ids")  # so that no task runs two Python workers at once
+    return byte_bpe.decode_texts(ids, ranks_path()) \
         .select("doc_id", "ids", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
