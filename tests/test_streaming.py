@@ -1,4 +1,5 @@
-import pandas as pd
+import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,23 +144,56 @@ def test_numbered_changes_count_in_their_order(spark, tmp_path):
     assert pairs == {(0, 1, 7), (2, 1, 7), (2, 2, 8)}
 
 
-class HeldState:
-    """The part of a group's state that the status function uses."""
-
-    exists, get = False, None
-
-    def update(self, value):
-        self.exists, self.get = True, value
-
-
-def test_order_that_arrives_after_its_first_request_becomes_known():
-    def request(seq, known):
-        return pd.DataFrame({"seq": [seq], "event": ["preparing"], "reason": [None], "event_time": [pd.Timestamp("2024-05-01 12:00")],
-                             "_known": [known], "_start_status": ["Pending" if known else None], "_has_d": [None],
-                             "_agent_id": [None], "_pickup_time": [None]})
-
-    state = HeldState()
-    rows = [next(order_status.apply_requests((7,), iter([request(seq, known)]), state)).iloc[0]
-            for seq, known in ((1, None), (2, True), (3, None))]
-    assert [bool(r["accepted"]) for r in rows] == [False, True, True]
-    assert [r["order_status"] for r in rows] == [None, "Preparing", "Preparing"]
+def test_orders_exported_later_join_the_running_stream(spark, tmp_path):
+    """One table arrives file by file; the start state knows only order 1."""
+    start = spark.createDataFrame([(1, "Pending", 5, False)], "order_id BIGINT, order_status STRING, delivery_id BIGINT, picked_up BOOLEAN")
+
+    def run(**new):
+        for name in ("order_events", "food_orders", "deliveries"):
+            spark.createDataFrame(new.get(name, []), RAW_SCHEMAS[name]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}")
+        order_status.start_status_stream(
+            spark, stream_folder(spark, f"{tmp_path}/order_events", "order_events"), start, f"{tmp_path}/out",
+            new_orders=stream_folder(spark, f"{tmp_path}/food_orders", "food_orders"),
+            new_deliveries=stream_folder(spark, f"{tmp_path}/deliveries", "deliveries")).awaitTermination()
+        return {r.seq: (r.order_id, r.accepted, r.order_status) for r in spark.read.parquet(f"{tmp_path}/out/transitions").collect()}
+
+    def request(seq, order_id, event, reason=None):
+        return seq, datetime.datetime(2024, 5, 1, 12, seq), order_id, event, reason
+
+    def order(order_id, status):
+        return order_id, 1, None, status, None, None, None, None
+
+    first = run(order_events=[request(1, 1, "out_for_delivery"), request(2, 7, "preparing"), request(3, None, "preparing")])
+    assert first == {1: (1, True, "Out for Delivery"), 2: (7, False, None), 3: (None, False, None)}
+
+    # Order 7 arrives with a delivery already picked up. Order 1 is sent again as it was exported: that changes nothing.
+    # Request 1 is repeated and counts once.
+    picked_up = datetime.datetime(2024, 5, 1, 11)
+    second = run(food_orders=[order(7, "Preparing"), order(1, "Pending")], deliveries=[(9, 7, 3, "Assigned", picked_up, None)],
+                 order_events=[request(1, 1, "out_for_delivery"), request(4, 7, "Delivered"), request(5, 1, "unheard of")])
+    assert second == first | {4: (7, True, "Completed"), 5: (1, False, "Out for Delivery")}
+
+    # A newer delivery that was not picked up takes the place of the one before; an older one does not.
+    third = run(deliveries=[(10, 1, 3, "Assigned", None, None), (4, 1, 3, "Cancelled", picked_up, None)],
+                order_events=[request(6, 1, "Delivered"), request(7, 1, "cancelled", " "), request(8, 1, "cancelled", "closed"),
+                              request(9, 7, "preparing")])
+    assert third == second | {6: (1, False, "Out for Delivery"), 7: (1, False, "Out for Delivery"), 8: (1, True, "Cancelled"),
+                              9: (7, False, "Completed")}
+
+
+def test_status_stream_reads_stored_orders_only_once(spark, small_root, tmp_path):
+    """Later batches neither scan nor join the stored orders."""
+    paths = _split(spark, small_root, "order_events", str(tmp_path / "src"), "seq", 2)
+    start = spark.createDataFrame([], "order_id BIGINT, order_status STRING, delivery_id BIGINT, picked_up BOOLEAN")
+    stored = spark.read.parquet(f"{small_root}/food_orders.parquet").select("order_id", "order_status").distinct().select(
+        "*", F.lit(5).cast("bigint").alias("delivery_id"), F.lit(True).alias("picked_up"))
+    seen = []
+    for upto, state in ((1, stored), (2, start)):  # what a resumed stream is given as its start no longer counts
+        _stage(spark, paths, str(tmp_path / "src"), upto)
+        order_status.start_status_stream(spark, stream_folder(spark, f"{tmp_path}/src/in/*", "order_events"), state,
+                                         str(tmp_path / "out")).awaitTermination()
+        seen.append(spark.read.parquet(f"{tmp_path}/out/transitions").where("accepted").count())
+    known = spark.read.parquet(f"{small_root}/food_orders.parquet").select("order_id").distinct()
+    rows = spark.read.parquet(f"{tmp_path}/out/transitions")
+    assert 0 < seen[0] < seen[1]
+    assert rows.where("order_status IS NULL").join(known, "order_id", "left_semi").count() == 0
