@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealpath.operators import feedback as ops
+from mealpath.operators import learned_sentiment as learned
 from mealpath.session import run_dir, shared_dir
-from mealpath.sources.sinks import matching_paths
+from mealpath.sources.sinks import matching_paths, publish, published_version, read_published
 from mealpath.sources.tables import table, table_by
 
 
@@ -112,3 +113,14 @@ INGEST_FEEDBACK_SQL = """SELECT f.feedback_id,
     AS outcome,
   CASE WHEN f.rating IS NOT NULL AND o.order_id IS NOT NULL THEN o.customer_id END AS customer_id
 FROM feedback f LEFT JOIN (SELECT DISTINCT order_id, customer_id FROM food_orders) o USING (order_id)"""
+
+
+def learned_sentiment(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Polarity per comment by word weights learned from ratings; comments marked ``held_out`` taught nothing.
+
+    The weights are written too, so that later comments can be scored by them.
+    """
+    out = out or run_dir(spark, "learned_sentiment")
+    rows = _feedback(spark, root).select("feedback_id", "rating", "comment").withColumn("held_out", learned.held_out())
+    publish(spark, {"weights": learned.term_weights(rows.where("NOT held_out"))}, out, str(int(published_version(spark, out) or 0) + 1))
+    return learned.learned_polarity(rows, read_published(spark, out, "weights")).select("feedback_id", "rating", "held_out", "polarity")
