@@ -15,6 +15,8 @@ from mealpath.operators.feedback import tokens
 #: A term counts as if it had been seen so often more, spread as all terms are; so rare terms weigh little.
 PRIOR = 2.0
 
+SHARES = 64
+
 
 def held_out(text: str = "comment", parts: int = 5) -> Column:
     """True for one comment in ``parts``. Equal comments fall on the same side, so none is both learned and tested."""
@@ -42,10 +44,11 @@ def term_weights(feedback: DataFrame, text: str = "comment") -> DataFrame:
 def learned_polarity(feedback: DataFrame, weights: DataFrame, text: str = "comment") -> DataFrame:
     """Add ``polarity`` in [-1, 1]: 0 for comments without a known term, or without text.
 
-    Each different comment is scored once, however often it was written.
+    Equal comments are scored together, in up to ``SHARES`` groups so that a
+    very common one is spread over as many tasks.
     """
-    said = F.array_join(tokens(text), " ")
-    rows = feedback.withColumn("_said", said)
-    terms = rows.select("_said").distinct().select("_said", F.explode(comment_terms("_said")).alias("term"))
-    scores = terms.join(weights, "term").groupBy("_said").agg(F.tanh(F.sum("weight") / 2).alias("polarity"))
-    return rows.join(scores, "_said", "left").withColumn("polarity", F.coalesce("polarity", F.lit(0.0))).drop("_said")
+    same = ["_said", "_share"]
+    rows = feedback.withColumn("_share", F.pmod(F.xxhash64(*feedback.columns), F.lit(SHARES))).withColumn("_said", F.array_join(tokens(text), " "))
+    terms = rows.select(same).distinct().select(*same, F.explode(comment_terms("_said")).alias("term"))
+    scores = terms.join(weights, "term").groupBy(same).agg(F.tanh(F.sum("weight") / 2).alias("polarity"))
+    return rows.join(scores, same, "left").withColumn("polarity", F.coalesce("polarity", F.lit(0.0))).drop(*same)
