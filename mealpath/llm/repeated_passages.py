@@ -73,25 +73,16 @@ def sorted_windows(strings: DataFrame) -> DataFrame:
 
 
 def later_windows(windows: DataFrame) -> DataFrame:
-    """The windows that a document with a smaller id has too, one by one from sorted rows, so that no group is held."""
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            x, y = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            fresh = np.append(True, (x[1:] != x[:-1]) | (y[1:] != y[:-1]))
-            fresh[0] = last is None or last[:2] != (x[0], y[0])
-            ids = batch.column(2)
-            leader = np.maximum.accumulate(np.where(fresh, np.arange(len(x)), -1))
-            firsts = ids.take(pa.array(np.maximum(leader, 0))).to_numpy(zero_copy_only=False).copy()
-            if last is not None:
-                firsts[leader < 0] = last[2]
-            last = (x[-1], y[-1], firsts[-1])
-            yield batch.select([2, 3]).filter(pa.array(ids.to_numpy(zero_copy_only=False) > firsts))
-
-    ordered = windows.repartition("x", "y").sortWithinPartitions("x", "y", "id")
-    return ordered.mapInArrow(mark, windows.select("id", "at").schema).withColumn("n", F.lit(1))
+    """The windows that a document with a smaller id has too.
+
+    The least id of each window is found where its bucket was unpacked, before
+    anything is shuffled. As these are staged, Spark can split a window that
+    very many documents share over tasks when they are joined back.
+    """
+    windows = stage(windows, "windows")
+    firsts = stage(windows.groupBy("x", "y").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                   .filter("first < last").select("x", "y", "first"), "first-windows")
+    return windows.join(firsts, ["x", "y"]).filter("id > first").select("id", "at", F.lit(1).alias("n"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
