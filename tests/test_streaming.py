@@ -197,3 +197,19 @@ def test_status_stream_reads_stored_orders_only_once(spark, small_root, tmp_path
     rows = spark.read.parquet(f"{tmp_path}/out/transitions")
     assert 0 < seen[0] < seen[1]
     assert rows.where("order_status IS NULL").join(known, "order_id", "left_semi").count() == 0
+
+
+@pytest.fixture(scope="module")
+def split_root(spark, small_root, tmp_path_factory):
+    """Tables that are folders of several files each."""
+    out = tmp_path_factory.mktemp("split")
+    for name in ("food_orders", "deliveries", "agents", "order_events"):
+        spark.read.parquet(f"{small_root}/{name}.parquet").repartition(3).write.parquet(f"{out}/{name}.parquet")
+    return str(out)
+
+
+def test_dispatch_streams_tables_of_several_files(spark, small_root, split_root):
+    cols = ["delivery_id", "order_id", "agent_id"]
+    want = rows_of_spark(sdispatch.stream_dispatch(spark, small_root), cols)
+    assert want
+    assert_same_rows(rows_of_spark(sdispatch.stream_dispatch(spark, split_root), cols), want, "stream_dispatch")
