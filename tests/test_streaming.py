@@ -213,3 +213,9 @@ def test_dispatch_streams_tables_of_several_files(spark, small_root, split_root)
     want = rows_of_spark(sdispatch.stream_dispatch(spark, small_root), cols)
     assert want
     assert_same_rows(rows_of_spark(sdispatch.stream_dispatch(spark, split_root), cols), want, "stream_dispatch")
+
+
+def test_ingest_streams_tables_of_several_files(spark, small_root, split_root):
+    want = rows_of_spark(ingest.stream_ingest_orders(spark, small_root))
+    assert want
+    assert_same_rows(rows_of_spark(ingest.stream_ingest_orders(spark, split_root)), want, "stream_ingest_orders")
