@@ -219,3 +219,10 @@ def test_ingest_streams_tables_of_several_files(spark, small_root, split_root):
     want = rows_of_spark(ingest.stream_ingest_orders(spark, small_root))
     assert want
     assert_same_rows(rows_of_spark(ingest.stream_ingest_orders(spark, split_root)), want, "stream_ingest_orders")
+
+
+def test_order_status_streams_tables_of_several_files(spark, small_root, split_root):
+    cols = ["seq", "order_id", "event", "accepted", "order_status"]
+    want = rows_of_spark(order_status.stream_order_status(spark, small_root), cols)
+    assert want
+    assert_same_rows(rows_of_spark(order_status.stream_order_status(spark, split_root), cols), want, "stream_order_status")
