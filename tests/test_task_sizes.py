@@ -1,6 +1,15 @@
 """Larger tables are dealt over more tasks, so that the memory of one task doesn't grow with them."""
 
 from mealpath.operators.quality import constraint_violations
+from mealpath.sources import tables
+
+
+def test_tables_are_dealt_by_their_size(spark, tmp_path, monkeypatch):
+    spark.range(5000).toDF("order_id").write.parquet(f"{tmp_path}/food_orders.parquet")
+    monkeypatch.setattr(tables, "TASK_BYTES", 1000)
+    tasks = tables.task_count(spark, str(tmp_path))
+    assert tasks > 10
+    assert tables.table_by(spark, str(tmp_path), "food_orders", "order_id", ["order_id"]).rdd.getNumPartitions() == tasks
 
 
 def test_keys_are_checked_in_as_many_tasks_as_asked_for(spark, capsys):
