@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mealpath.operators import customers as ops
 from mealpath.session import run_dir
 from mealpath.sources.sinks import publish, published_version, read_published
-from mealpath.sources.tables import table, table_by
+from mealpath.sources.tables import table, table_by, task_count
 
 
 def build_customer_profiles(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -50,7 +50,8 @@ def recommend_items(spark: SparkSession, root: str, out: str | None = None) -> D
     half = read_published(spark, out, "item_pairs")
     pairs = half.unionByName(half.where("item_id < other_id").selectExpr("other_id AS item_id", "item_id AS other_id", "orders"))
     orders = table_by(spark, root, "food_orders", "order_id", ["order_id", "customer_id"])
-    return ops.recommendations(pairs, orders, lines, table(spark, root, "menu_items", ["item_id", "available"]))
+    groups = max(3 * spark.sparkContext.defaultParallelism, task_count(spark, root) // 8)
+    return ops.recommendations(pairs, orders, lines, table(spark, root, "menu_items", ["item_id", "available"]), groups=groups)
 
 
 RECOMMEND_ITEMS_SQL = """WITH h AS (SELECT DISTINCT order_id, item_id FROM order_lines

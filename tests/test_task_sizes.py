@@ -1,5 +1,9 @@
 """Larger tables are dealt over more tasks, so that the memory of one task doesn't grow with them."""
 
+import numpy as np
+import pyarrow as pa
+
+from mealpath.operators import customers
 from mealpath.operators.quality import constraint_violations
 from mealpath.sources import tables
 
@@ -22,3 +26,16 @@ def test_keys_are_checked_in_as_many_tasks_as_asked_for(spark, capsys):
     found.explain()
     plan = capsys.readouterr().out
     assert all(f"hashpartitioning({key}#" in plan for key in ("order_id", "customer_id", "user_id")) and ", 23), REPARTITION_BY_NUM" in plan
+
+
+def test_offers_are_scored_in_blocks(monkeypatch):
+    draw = np.random.default_rng(3)
+    terms = draw.integers(0, 4, (12, 12))
+    has = draw.random((40, 12)) < 0.3
+    monkeypatch.setattr(customers, "CELLS", 50)
+    who, item = np.nonzero(has)
+    rows = pa.table({"item_id": np.arange(12), "others": [np.flatnonzero(t) for t in terms], "terms": [t[t > 0] for t in terms]})
+    got = customers.best_offers(pa.table({"customer_id": who, "item_id": item}), rows, 3).to_pylist()
+    score = np.where(has, 0, has @ terms)
+    want = [(c, i, score[c, i]) for c in range(40) for i in sorted(range(12), key=lambda i: (-score[c, i], i))[:3] if score[c, i]]
+    assert sorted(tuple(row.values()) for row in got) == sorted(want)
